@@ -27,6 +27,9 @@ def _norm(v, places):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
+        if abs(v) >= 1e5:
+            # Large magnitudes: compare significant digits, not decimals.
+            return float(f"{v:.11g}")
         return round(v, places) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
