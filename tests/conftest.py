@@ -14,6 +14,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.driver.memory", "8g")
                .config("spark.checkpoint.dir", scratch + "/checkpoints")
                .config("spark.local.dir", scratch + "/local")
                .getOrCreate())
