@@ -24,7 +24,7 @@ QUERY_BLOCK = 2048
 ITEM_BLOCK = 8192
 _CHUNK_CELLS = 4_000_000
 
-RESULT_SCHEMA = "qid long, iid long, score double, rank int"
+RESULT_SCHEMA = "part long, qid long, iid long, score double, rank int"
 
 
 def _select_top(primary: np.ndarray, k: int) -> list[np.ndarray]:
@@ -53,7 +53,8 @@ def _select_top(primary: np.ndarray, k: int) -> list[np.ndarray]:
 def _block_scorer(k: int, metric: str, exclude_self: bool, has_exclude: bool):
     def score_block(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         if len(q) == 0 or len(items) == 0:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"),
+            return pd.DataFrame({"part": pd.Series([], dtype="int64"),
+                                 "qid": pd.Series([], dtype="int64"),
                                  "iid": pd.Series([], dtype="int64"),
                                  "score": pd.Series([], dtype="float64"),
                                  "rank": pd.Series([], dtype="int32")})
@@ -90,14 +91,18 @@ def _block_scorer(k: int, metric: str, exclude_self: bool, has_exclude: bool):
                 out_i.append(iid[chosen])
                 out_s.append(scores[r, chosen])
                 out_r.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
-        return pd.DataFrame({"qid": np.concatenate(out_q), "iid": np.concatenate(out_i),
+        part = int(q["part"].iloc[0])
+        n_out = int(sum(len(a) for a in out_q))
+        return pd.DataFrame({"part": np.full(n_out, part, np.int64),
+                             "qid": np.concatenate(out_q), "iid": np.concatenate(out_i),
                              "score": np.concatenate(out_s), "rank": np.concatenate(out_r)})
     return score_block
 
 
 def top_k_by_score(queries: DataFrame, items: DataFrame, k: int = 100, metric: str = "dot",
                    exclude: DataFrame | None = None, exclude_self: bool = False,
-                   query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK) -> DataFrame:
+                   query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK,
+                   part: str | None = None) -> DataFrame:
     """Exact top ``k`` items per query.
 
     ``queries`` and ``items`` carry ``id, features``. ``metric='dot'`` ranks by
@@ -106,15 +111,22 @@ def top_k_by_score(queries: DataFrame, items: DataFrame, k: int = 100, metric: s
     before the cut (so a query still gets up to ``k`` items);
     ``exclude_self`` removes the item whose id equals the query id. Returns
     ``qid, rank, iid, score`` (``score`` is the distance for euclidean).
+
+    With ``part``, both sides carry that integer column and a query is scored
+    only against items of the same part (for bucketed candidate search); the
+    result then keeps ``part`` and ranks within each (part, query).
     """
     n_q = queries.count()
     n_i = items.count()
     q_blocks = max(1, math.ceil(n_q / query_block))
     i_blocks = max(1, math.ceil(n_i / item_block))
-    q = queries.select(F.col("id").alias("qid"), F.col("features").cast("array<double>").alias("features"),
+    part_col = F.col(part).cast("long") if part else F.lit(0).cast("long")
+    q = queries.select(part_col.alias("part"), F.col("id").alias("qid"),
+                       F.col("features").cast("array<double>").alias("features"),
                        F.pmod(F.xxhash64("id"), F.lit(q_blocks)).cast("int").alias("ublock"))
     q = q.withColumn("iblock", F.explode(F.sequence(F.lit(0), F.lit(i_blocks - 1))))
-    it = items.select(F.col("id").alias("iid"), F.col("features").cast("array<double>").alias("features"),
+    it = items.select(part_col.alias("part"), F.col("id").alias("iid"),
+                      F.col("features").cast("array<double>").alias("features"),
                       F.pmod(F.xxhash64("id"), F.lit(i_blocks)).cast("int").alias("iblock"))
     it = it.withColumn("ublock", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))))
     has_exclude = exclude is not None
@@ -123,19 +135,20 @@ def top_k_by_score(queries: DataFrame, items: DataFrame, k: int = 100, metric: s
               .withColumn("iblock", F.pmod(F.xxhash64("iid"), F.lit(i_blocks)).cast("int"))
               .groupBy("qid", "iblock").agg(F.collect_list("iid").alias("excl")))
         q = q.join(ex, ["qid", "iblock"], "left")
-        q = q.select("qid", "features", "ublock", "iblock", "excl")
+        q = q.select("part", "qid", "features", "ublock", "iblock", "excl")
     else:
-        q = q.select("qid", "features", "ublock", "iblock")
-    it = it.select("iid", "features", "ublock", "iblock")
+        q = q.select("part", "qid", "features", "ublock", "iblock")
+    it = it.select("part", "iid", "features", "ublock", "iblock")
     fn = _block_scorer(k, metric, exclude_self, has_exclude)
-    scored = (q.groupBy("ublock", "iblock").cogroup(it.groupBy("ublock", "iblock"))
-              .applyInPandas(fn, RESULT_SCHEMA))
+    keys = ["part", "ublock", "iblock"]
+    scored = (q.groupBy(*keys).cogroup(it.groupBy(*keys)).applyInPandas(fn, RESULT_SCHEMA))
     if i_blocks > 1:
         primary = F.col("score").desc() if metric == "dot" else F.col("score").asc()
-        w = Window.partitionBy("qid").orderBy(primary, F.col("iid").asc())
+        w = Window.partitionBy("part", "qid").orderBy(primary, F.col("iid").asc())
         scored = (scored.withColumn("rank", F.row_number().over(w).cast("int"))
                   .where(F.col("rank") <= k))
-    return scored.select("qid", "rank", "iid", "score")
+    cols = ["qid", "rank", "iid", "score"]
+    return scored.select("part", *cols) if part else scored.select(*cols)
 
 
 def explode_factors(factors: DataFrame, side: str) -> DataFrame:
