@@ -27,27 +27,22 @@ _CHUNK_CELLS = 4_000_000
 RESULT_SCHEMA = "part long, qid long, iid long, score double, rank int"
 
 
-def _select_top(primary: np.ndarray, k: int) -> list[np.ndarray]:
-    """Per row, indices of the ``k`` smallest values (ties by lower index),
-    skipping infinite (excluded) entries."""
+def _select_top(primary: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, column indices of the ``k`` smallest values in order (ties by
+    lower index) and a mask of which of them are finite (not excluded)."""
     n_rows, n_cols = primary.shape
-    if n_cols == 0:
-        return [np.empty(0, dtype=np.int64)] * n_rows
     kk = min(k, n_cols)
-    if kk < n_cols:
-        part = np.argpartition(primary, kk - 1, axis=1)[:, :kk]
-        thr = np.take_along_axis(primary, part, 1).max(axis=1)
+    if n_cols <= 4096:
+        idx = np.argsort(primary, axis=1, kind="stable")[:, :kk]
     else:
-        thr = primary.max(axis=1)
-    out = []
-    for r in range(n_rows):
-        cand = np.flatnonzero(primary[r] <= thr[r])
-        vals = primary[r, cand]
-        order = np.argsort(vals, kind="stable")
-        chosen = cand[order[:kk]]
-        chosen = chosen[np.isfinite(primary[r, chosen])]
-        out.append(chosen)
-    return out
+        part = np.argpartition(primary, kk - 1, axis=1)[:, :kk]
+        vals = np.take_along_axis(primary, part, 1)
+        idx = np.take_along_axis(part, np.lexsort((part, vals), axis=1), 1)
+        thr = vals.max(axis=1)
+        for r in np.flatnonzero((primary <= thr[:, None]).sum(axis=1) > kk):
+            idx[r] = np.argsort(primary[r], kind="stable")[:kk]
+    valid = np.isfinite(np.take_along_axis(primary, idx, 1))
+    return idx, valid
 
 
 def _block_scorer(k: int, metric: str, exclude_self: bool, has_exclude: bool):
@@ -58,6 +53,7 @@ def _block_scorer(k: int, metric: str, exclude_self: bool, has_exclude: bool):
                                  "iid": pd.Series([], dtype="int64"),
                                  "score": pd.Series([], dtype="float64"),
                                  "rank": pd.Series([], dtype="int32")})
+        part = int(q["part"].iloc[0])
         items = items.sort_values("iid", kind="stable")
         iid = items["iid"].to_numpy(np.int64)
         imat = np.stack(items["features"].to_numpy()).astype(np.float64)
@@ -65,7 +61,8 @@ def _block_scorer(k: int, metric: str, exclude_self: bool, has_exclude: bool):
         qmat = np.stack(q["features"].to_numpy()).astype(np.float64)
         excl = q["excl"].to_numpy() if has_exclude else None
         pos_of = {int(v): i for i, v in enumerate(iid)} if (has_exclude or exclude_self) else None
-        step = max(1, _CHUNK_CELLS // max(1, len(iid) * (imat.shape[1] if metric != "dot" else 1)))
+        width = len(iid) * (imat.shape[1] if metric != "dot" else 1)
+        step = max(1, _CHUNK_CELLS // max(1, width))
         out_q, out_i, out_s, out_r = [], [], [], []
         for lo in range(0, len(qid), step):
             hi = min(len(qid), lo + step)
@@ -76,22 +73,23 @@ def _block_scorer(k: int, metric: str, exclude_self: bool, has_exclude: bool):
                 diff = qmat[lo:hi, None, :] - imat[None, :, :]
                 scores = np.sqrt(np.einsum("qid,qid->qi", diff, diff))
                 primary = scores.copy()
-            for r in range(hi - lo):
-                drop = []
-                if exclude_self:
-                    p = pos_of.get(int(qid[lo + r]))
-                    if p is not None:
-                        drop.append(p)
-                if has_exclude and excl[lo + r] is not None:
-                    drop.extend(pos_of[int(m)] for m in excl[lo + r] if int(m) in pos_of)
-                if drop:
-                    primary[r, drop] = np.inf
-            for r, chosen in enumerate(_select_top(primary, k)):
-                out_q.append(np.full(len(chosen), qid[lo + r], np.int64))
-                out_i.append(iid[chosen])
-                out_s.append(scores[r, chosen])
-                out_r.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
-        part = int(q["part"].iloc[0])
+            if exclude_self or has_exclude:
+                for r in range(hi - lo):
+                    drop = []
+                    if exclude_self:
+                        p = pos_of.get(int(qid[lo + r]))
+                        if p is not None:
+                            drop.append(p)
+                    if has_exclude and excl[lo + r] is not None:
+                        drop.extend(pos_of[int(m)] for m in excl[lo + r] if int(m) in pos_of)
+                    if drop:
+                        primary[r, drop] = np.inf
+            idx, valid = _select_top(primary, k)
+            counts = valid.sum(axis=1)
+            out_q.append(np.repeat(qid[lo:hi], counts))
+            out_i.append(iid[idx][valid])
+            out_s.append(np.take_along_axis(scores, idx, 1)[valid])
+            out_r.append(np.cumsum(valid, axis=1)[valid].astype(np.int32))
         n_out = int(sum(len(a) for a in out_q))
         return pd.DataFrame({"part": np.full(n_out, part, np.int64),
                              "qid": np.concatenate(out_q), "iid": np.concatenate(out_i),
@@ -116,8 +114,13 @@ def top_k_by_score(queries: DataFrame, items: DataFrame, k: int = 100, metric: s
     only against items of the same part (for bucketed candidate search); the
     result then keeps ``part`` and ranks within each (part, query).
     """
-    n_q = queries.count()
-    n_i = items.count()
+    if part:
+        # blocks are formed inside each part, so size them by the largest part
+        n_q = queries.groupBy(part).count().agg(F.max("count")).first()[0] or 0
+        n_i = items.groupBy(part).count().agg(F.max("count")).first()[0] or 0
+    else:
+        n_q = queries.count()
+        n_i = items.count()
     q_blocks = max(1, math.ceil(n_q / query_block))
     i_blocks = max(1, math.ceil(n_i / item_block))
     part_col = F.col(part).cast("long") if part else F.lit(0).cast("long")

@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reclift.operators.ratings import current_ratings
 from reclift.operators.split import label_temporal_split
-from reclift.sources.tables import read_table
+from reclift.session import fresh_dir
+from reclift.sources.sinks import write_splits
+from reclift.sources.tables import read_table, table_path
+
+SPLIT_TABLE_SCHEMA = "user_id long, movie_id long, rating double, ts long, split string"
+_SPLITS: dict[tuple, str] = {}
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,9 +24,30 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def _version(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    st = fs.getContentSummary(p)
+    return (st.getLength(), st.getFileCount(), fs.getFileStatus(p).getModificationTime())
+
+
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ratings labelled train / val / test by the temporal split."""
-    return label_temporal_split(current(spark, data_dir))
+    """Current ratings labelled train / val / test by the temporal split.
+
+    Many jobs read the split several times (training rows, truth sets, scalar
+    terms), so it is written once as a table partitioned by ``split`` in the
+    session's shared work folder and read back; readers of one split prune
+    the others. The table is reused while the ratings input is unchanged.
+    """
+    src = table_path(data_dir, "ratings")
+    key = (id(spark.sparkContext), src, _version(spark, src))
+    path = _SPLITS.get(key)
+    if path is None:
+        path = fresh_dir(spark, "temporal-split")
+        write_splits(label_temporal_split(current(spark, data_dir)), path)
+        _SPLITS[key] = path
+    return spark.read.schema(SPLIT_TABLE_SCHEMA).parquet(path)
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
