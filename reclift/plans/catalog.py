@@ -129,3 +129,21 @@ WITH t AS (
   FROM tags WHERE tag IS NOT NULL)
 SELECT user_id, movie_id, tag_norm, min(ts) AS ts, count(*) AS n_rows
 FROM t WHERE tag_norm <> '' GROUP BY user_id, movie_id, tag_norm"""
+
+
+def genome_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genome movies without exactly one in-range score per genome tag."""
+    return genome_check(read_table(spark, data_dir, "genome_scores"),
+                        read_table(spark, data_dir, "genome_tags"))
+
+
+GENOME_CHECK_FAILURES_SQL = """
+WITH t AS (SELECT DISTINCT tag_id FROM genome_tags),
+per AS (
+  SELECT s.movie_id, count(*) AS n_rows,
+         count(DISTINCT CASE WHEN s.tag_id IN (SELECT tag_id FROM t) THEN s.tag_id END) AS n_tags,
+         count(*) FILTER (WHERE s.relevance IS NULL OR s.relevance < 0 OR s.relevance > 1
+                          OR isnan(s.relevance)) AS n_out_of_range
+  FROM genome_scores s GROUP BY s.movie_id)
+SELECT movie_id, n_rows, n_tags, n_out_of_range, (SELECT count(*) FROM t) AS expected FROM per
+WHERE n_rows <> (SELECT count(*) FROM t) OR n_tags <> (SELECT count(*) FROM t) OR n_out_of_range > 0"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reclift.operators import split as S
 from reclift.operators.ordering import dense_index
-from reclift.operators.ratings import current_ratings, ingest_counts, quarantined_ratings
+from reclift.operators.ratings import current_ratings, quarantined_ratings
+from reclift.operators.ratings import ingest_counts as ingest_counts_of
 from reclift.plans.common import CURRENT_RATINGS_CTE, TEMPORAL_SPLIT_CTE, current, labelled
 from reclift.sources.sinks import write_splits, write_table
 from reclift.sources.tables import RATINGS_SCHEMA, read_parquet_typed, read_table
@@ -31,7 +32,7 @@ def run_ingest_ratings(spark: SparkSession, ratings_path: str, out_dir: str,
     raw = read_parquet_typed(spark, ratings_path, RATINGS_SCHEMA)
     write_table(current_ratings(raw), f"{out_dir}/current", mode=mode)
     write_table(quarantined_ratings(raw), f"{out_dir}/quarantine", mode=mode)
-    return ingest_counts(raw).first().asDict()
+    return ingest_counts_of(raw).first().asDict()
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +142,23 @@ FROM cur GROUP BY user_id"""
 
 QUERY_USER_COHORT_SQL = """
 SELECT id AS user_id, features FROM user_factors ORDER BY id LIMIT 100"""
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest bookkeeping of the ratings table: rows read, invalid, exact
+    repeats, superseded re-ratings and current ratings kept."""
+    return ingest_counts_of(read_table(spark, data_dir, "ratings"))
+
+
+INGEST_COUNTS_SQL = """
+WITH valid AS (
+  SELECT * FROM ratings
+  WHERE rating IS NOT NULL AND rating >= 0.5 AND rating <= 5.0 AND rating * 2 = floor(rating * 2)
+    AND ts IS NOT NULL AND ts >= 0 AND ts < 10000000000),
+per_row AS (SELECT user_id, movie_id, rating, ts, count(*) AS copies FROM valid GROUP BY ALL),
+per_pair AS (SELECT user_id, movie_id, sum(copies) AS rws, count(*) AS versions FROM per_row GROUP BY ALL)
+SELECT (SELECT count(*) FROM ratings) AS n_read,
+       (SELECT count(*) FROM ratings) - (SELECT count(*) FROM valid) AS n_invalid,
+       coalesce((SELECT sum(rws - versions) FROM per_pair), 0)::BIGINT AS n_repeated,
+       coalesce((SELECT sum(versions - 1) FROM per_pair), 0)::BIGINT AS n_superseded,
+       (SELECT count(*) FROM per_pair) AS n_kept"""
