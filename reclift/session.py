@@ -15,8 +15,9 @@ def work_root(spark: SparkSession) -> str:
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``
     (or the one already given to ``SparkContext.setCheckpointDir``). Only when
-    neither is set - a local session, as in tests - a temporary folder is made
-    and registered as the checkpoint directory.
+    neither is set and the session is local (as in tests) a temporary folder is
+    made and registered as the checkpoint directory; a cluster session without
+    a shared folder is an error, since executors cannot share a local folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -25,6 +26,9 @@ def work_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster "
+                           "(intermediate tables and checkpoints are written there)")
     key = id(sc)
     if key not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="reclift-")
