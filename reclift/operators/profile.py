@@ -98,3 +98,12 @@ def preview(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     """The first ``n`` rows in ``order`` (a bounded top-n), as JSON text."""
     return (df.orderBy(*order).limit(n)
             .select(F.to_json(F.struct(*df.columns)).alias("row")))
+
+
+def null_rows(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is missing (NULL, or NaN for floating columns)."""
+    c = F.col(col)
+    missing = c.isNull()
+    if isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType)):
+        missing = missing | F.isnan(c)
+    return df.where(missing)

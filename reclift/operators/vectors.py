@@ -161,3 +161,16 @@ def explode_factors(factors: DataFrame, side: str) -> DataFrame:
                           F.size("features").alias("dim")).select(
         "side", "id", F.col("position").cast("int").alias("position"),
         F.col("dim").cast("int").alias("dim"), F.col("_v").cast("double").alias("value"))
+
+
+def vector_columns(factors: DataFrame, dim: int | None = None, prefix: str = "f") -> DataFrame:
+    """Spread ``features`` over columns ``f0 .. f{d-1}`` (d found if not given)."""
+    if dim is None:
+        dim = factors.agg(F.max(F.size("features"))).first()[0] or 0
+    return factors.select("id", *[F.get(F.col("features"), i).cast("double").alias(f"{prefix}{i}")
+                                  for i in range(dim)])
+
+
+def pack_columns(wide: DataFrame, dim: int, prefix: str = "f") -> DataFrame:
+    """The inverse of :func:`vector_columns`: columns back into ``features``."""
+    return wide.select("id", F.array(*[F.col(f"{prefix}{i}") for i in range(dim)]).alias("features"))

@@ -104,3 +104,11 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_factors(spark: SparkSession, path: str) -> DataFrame:
     """Latent factors ``id, features`` from a folder of Parquet part files."""
     return read_parquet_typed(spark, path, FACTORS_SCHEMA)
+
+
+def register_views(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> list[str]:
+    """Expose a data folder's tables to SQL as temporary views named after them."""
+    names = names or list(SCHEMAS)
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return names
