@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,19 +69,20 @@ STATE_SCHEMA = "ts long, rating double"
 def _pair_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     best = None
     for pdf in batches:
-        top = pdf.sort_values(["ts", "rating"]).iloc[-1]
-        cand = (int(top["ts"]), float(top["rating"]))
+        ts = pdf["ts"].to_numpy()
+        rating = pdf["rating"].to_numpy()
+        i = int(np.lexsort((rating, ts))[-1])
+        cand = (int(ts[i]), float(rating[i]))
         if best is None or cand > best:
             best = cand
     old = state.get if state.exists else None
-    if best is None or (old is not None and tuple(old) >= best):
+    if best is None or (old is not None and (int(old[0]), float(old[1])) >= best):
         return
     state.update(best)
-    movie = int(key[1])
     if old is None:
-        yield pd.DataFrame({"movie_id": [movie], "d_rows": [1], "d_sum": [best[1]]})
+        yield pd.DataFrame({"movie_id": [int(key[1])], "d_rows": [1], "d_sum": [best[1]]})
     else:
-        yield pd.DataFrame({"movie_id": [movie], "d_rows": [0], "d_sum": [best[1] - float(old[1])]})
+        yield pd.DataFrame({"movie_id": [int(key[1])], "d_rows": [0], "d_sum": [best[1] - float(old[1])]})
 
 
 def run_movie_popularity(spark: SparkSession, source: str, delta_dir: str, checkpoint_dir: str,
