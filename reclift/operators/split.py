@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reclift.operators.ordering import dense_index, ordered_positions
+from reclift.operators.ordering import ordered_positions
 
 SPLIT_COLS = ["user_id", "movie_id", "rating", "ts", "split"]
 HELDOUT = ("val", "test")
@@ -30,9 +30,10 @@ def label_temporal_split(current: DataFrame, holdout_num: int = 3,
                                [F.col("ts").desc(), F.col("movie_id").asc()],
                                pos_col="_pos", total_col="_n")
     held = F.col("_pos") < F.floor(F.col("_n") * holdout_num / holdout_den)
-    users = dense_index(current, "user_id", pos_col="_upos")
-    n_users = users.agg(F.count(F.lit(1))).scalar()
-    border = users.where(F.col("_upos") == F.floor(n_users / 2)).select("user_id").scalar()
+    users = ordered_positions(current.select("user_id").distinct(), [], [F.col("user_id").asc()],
+                              pos_col="_upos", total_col="_users")
+    border = (users.where(F.col("_upos") == F.floor(F.col("_users") / 2))
+              .select("user_id").scalar())
     in_val = F.coalesce(F.col("user_id") < border, F.lit(True))
     split = (F.when(held & in_val, F.lit("val"))
              .when(held, F.lit("test"))
