@@ -21,10 +21,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reclift.operators.vectors import top_k_by_score
+
 
 
 @dataclass
@@ -157,14 +159,43 @@ def _candidate_search(queries: DataFrame, items: DataFrame, index: HashIndex, k:
             .applyInPandas(_candidate_scorer(k), CANDIDATE_SCHEMA))
 
 
+# Largest catalogue copied whole into each query-block task (about 50 MB of
+# doubles and codes at 16 dimensions and 16 tables); beyond it, search runs
+# per hash bucket so no task ever holds more than one bucket's items.
+MAX_ITEMS_PER_TASK = 200_000
+
+
+def _bucket_partitioned_search(queries: DataFrame, items: DataFrame, index: HashIndex,
+                               k: int) -> DataFrame:
+    """Search for large catalogues: each (table, bucket) is a partition of the
+    blocked scorer, so only a bucket's items meet its queries; per-table
+    winners (at most ``tables * k`` per query) are merged per query."""
+    qcodes = _bucket_udf(index.planes, index.max_norm, is_query=True)
+    width = 1 << max(index.n_bits, 0)
+    q = (queries.select("id", "features", F.posexplode(qcodes("features")).alias("table_id", "bucket"))
+         .select("id", "features", (F.col("table_id").cast("long") * width + F.col("bucket")).alias("part")))
+    it = (index.buckets.join(items.select(F.col("id").alias("movie_id"), "features"), "movie_id")
+          .select(F.col("movie_id").alias("id"), "features",
+                  (F.col("table_id").cast("long") * width + F.col("bucket")).alias("part")))
+    per_table = top_k_by_score(q, it, k, "dot", part="part")
+    best = per_table.groupBy("qid", "iid").agg(F.max("score").alias("score"))
+    w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("iid").asc())
+    return (best.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= k).select("qid", "rank", "iid", "score"))
+
+
 def approximate_search(queries: DataFrame, items: DataFrame, index: HashIndex,
-                       k: int = 100) -> DataFrame:
+                       k: int = 100, max_items_per_task: int = MAX_ITEMS_PER_TASK) -> DataFrame:
     """Approximate top ``k`` by inner product: ``qid, rank, iid, score``.
 
     Scores are exact for every returned item; a query may get fewer than
-    ``k`` items (or none) when its buckets hold fewer.
+    ``k`` items (or none) when its buckets hold fewer. Catalogues up to
+    ``max_items_per_task`` are searched by candidate union per query block;
+    larger ones per hash bucket.
     """
-    return _candidate_search(queries, items, index, k).select("qid", "rank", "iid", "score")
+    if items.count() <= max_items_per_task:
+        return _candidate_search(queries, items, index, k).select("qid", "rank", "iid", "score")
+    return _bucket_partitioned_search(queries, items, index, k)
 
 
 def candidate_counts(queries: DataFrame, items: DataFrame, index: HashIndex) -> DataFrame:

@@ -87,3 +87,14 @@ def test_comparison_rows(spark, sf001):
     assert rows["exact"]["recall_vs_exact"] == 1.0
     assert rows["approximate"]["recall_vs_exact"] >= 0.8
     assert rows["approximate"]["mean_candidates"] <= rows["exact"]["mean_candidates"]
+
+
+def test_bucket_partitioned_path_agrees_with_candidate_union(spark, sf001):
+    items = spark.read.parquet(f"{sf001}/item_factors.parquet")
+    users = spark.read.parquet(f"{sf001}/user_factors.parquet").orderBy("id").limit(80)
+    idx = S.build_hash_index(items, n_tables=6, n_bits=2, seed=3)
+    a = S.approximate_search(users, items, idx, 30)
+    b = S.approximate_search(users, items, idx, 30, max_items_per_task=0)
+    cols = ["qid", "rank", "iid"]
+    assert a.select(cols).exceptAll(b.select(cols)).count() == 0
+    assert b.select(cols).exceptAll(a.select(cols)).count() == 0
