@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from reclift.plans import streams as PS
 from reclift.plans.splits import ingest_ratings
 from reclift.streaming import ratings as R
-from reclift.streaming import tags as TG
 from tests.oracle import assert_same
 
 
@@ -49,4 +48,3 @@ def test_restart_with_late_files_neither_loses_nor_doubles(spark, sf0001):
     assert spark.read.parquet(f"{work}/q").count() == \
         raw.where("rating is null or ts is null or rating < 0.5 or rating > 5 or rating * 2 <> floor(rating * 2) "
                   "or ts < 0 or ts >= 10000000000").count()
-    assert TG is not None
