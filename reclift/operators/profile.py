@@ -18,6 +18,12 @@ from reclift.operators.ordering import exact_quantiles
 KEYS = ["table_name", "column_name"]
 
 
+def column_keys(spark, columns: list[tuple[str, str]]) -> DataFrame:
+    """The profiled ``(table_name, column_name)`` pairs, so that a column with
+    no non-null value still gets its row."""
+    return spark.createDataFrame(columns, "table_name string, column_name string")
+
+
 def long_values(sources: list[tuple[str, DataFrame, str]], cast: str) -> DataFrame:
     """Stack ``(table_name, column_name, value)`` from ``(name, df, column)`` triples."""
     parts = [df.select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
@@ -26,7 +32,7 @@ def long_values(sources: list[tuple[str, DataFrame, str]], cast: str) -> DataFra
     return reduce(DataFrame.unionByName, parts)
 
 
-def describe_numeric(values: DataFrame) -> DataFrame:
+def describe_numeric(values: DataFrame, keys: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per column.
 
     NULL and NaN are skipped. The mean is summed in decimal so it is exact for
@@ -46,9 +52,10 @@ def describe_numeric(values: DataFrame) -> DataFrame:
                 F.first("n").alias("_n")))
     std = F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1)))
     quart = exact_quantiles(clean, KEYS, "value", [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    return (first.join(dev.select(*KEYS, std.alias("std")), KEYS, "left")
+    return (keys.join(first, KEYS, "left").join(dev.select(*KEYS, std.alias("std")), KEYS, "left")
             .join(quart, KEYS, "left")
-            .select(*KEYS, "n", "mean", "std", "min", "q25", "q50", "q75", "max"))
+            .select(*KEYS, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "std", "min",
+                    "q25", "q50", "q75", "max"))
 
 
 def value_counts(values: DataFrame) -> DataFrame:
@@ -57,18 +64,20 @@ def value_counts(values: DataFrame) -> DataFrame:
             .groupBy(*KEYS, "value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def describe_text(values: DataFrame) -> DataFrame:
+def describe_text(values: DataFrame, keys: DataFrame) -> DataFrame:
     """Non-null count, distinct count, most frequent value and its count.
 
     Ties for the most frequent value go to the smallest value in binary
     (UTF-8 byte) order, which is Spark's default string order.
     """
     counts = value_counts(values)
-    return (counts.groupBy(*KEYS)
-            .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"),
-                 F.min_by("value", F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("top"),
-                 F.max("n").alias("freq"))
-            .select(*KEYS, F.col("n").cast("long").alias("n"), "n_distinct", "top", "freq"))
+    summary = (counts.groupBy(*KEYS)
+               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"),
+                    F.min_by("value", F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("top"),
+                    F.max("n").alias("freq")))
+    return (keys.join(summary, KEYS, "left")
+            .select(*KEYS, F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                    F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"), "top", "freq"))
 
 
 def null_counts(name: str, df: DataFrame) -> DataFrame:
@@ -89,9 +98,11 @@ def null_counts(name: str, df: DataFrame) -> DataFrame:
         "table_name", "_c.column_name", "n_rows", F.col("_c.n_null").cast("long").alias("n_null"))
 
 
-def distinct_counts(values: DataFrame) -> DataFrame:
-    return (values.where(F.col("value").isNotNull()).groupBy(*KEYS)
-            .agg(F.count_distinct("value").alias("n_distinct")))
+def distinct_counts(values: DataFrame, keys: DataFrame) -> DataFrame:
+    found = (values.where(F.col("value").isNotNull()).groupBy(*KEYS)
+             .agg(F.count_distinct("value").alias("n_distinct")))
+    return keys.join(found, KEYS, "left").select(
+        *KEYS, F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"))
 
 
 def preview(df: DataFrame, n: int, order: list[str]) -> DataFrame:

@@ -27,11 +27,13 @@ def _sources(spark, data_dir, cols):
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.describe_numeric(PR.long_values(_sources(spark, data_dir, NUMERIC_COLUMNS), "double"))
+    return PR.describe_numeric(PR.long_values(_sources(spark, data_dir, NUMERIC_COLUMNS), "double"),
+                               PR.column_keys(spark, NUMERIC_COLUMNS))
 
 
 def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PR.describe_text(PR.long_values(_sources(spark, data_dir, TEXT_COLUMNS), "string"))
+    return PR.describe_text(PR.long_values(_sources(spark, data_dir, TEXT_COLUMNS), "string"),
+                            PR.column_keys(spark, TEXT_COLUMNS))
 
 
 def title_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def movies_missing_tmdb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     values = PR.long_values(_sources(spark, data_dir, DISTINCT_COLUMNS), "string")
-    return PR.distinct_counts(values)
+    return PR.distinct_counts(values, PR.column_keys(spark, DISTINCT_COLUMNS))
 
 
 def inspect_datasets(spark: SparkSession, data_dir: str, preview_rows: int = 5,
@@ -104,12 +106,17 @@ WITH v AS (
   UNION ALL SELECT 'links', 'tmdb_id', tmdb_id::DOUBLE FROM links),
 c AS (SELECT * FROM v WHERE value IS NOT NULL AND NOT isnan(value)),
 m AS (SELECT table_name, column_name, count(*) AS n,
-             (sum(value::DECIMAL(38, 8)) / count(*))::DOUBLE AS mean FROM c GROUP BY ALL)
-SELECT table_name, column_name, m.n, m.mean,
-       CASE WHEN m.n >= 2 THEN sqrt(sum((value - m.mean) * (value - m.mean)) / (m.n - 1)) END AS std,
-       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
-       quantile_cont(value, 0.75) AS q75, max(value) AS max
-FROM c JOIN m USING (table_name, column_name) GROUP BY table_name, column_name, m.n, m.mean"""
+             (sum(value::DECIMAL(38, 8)) / count(*))::DOUBLE AS mean FROM c GROUP BY ALL),
+keys AS (SELECT * FROM (VALUES ('ratings', 'rating'), ('ratings', 'ts'), ('tags', 'ts'),
+          ('genome_scores', 'relevance'), ('links', 'tmdb_id')) k(table_name, column_name)),
+s AS (
+  SELECT table_name, column_name, m.n, m.mean,
+         CASE WHEN m.n >= 2 THEN sqrt(sum((value - m.mean) * (value - m.mean)) / (m.n - 1)) END AS std,
+         min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+         quantile_cont(value, 0.75) AS q75, max(value) AS max
+  FROM c JOIN m USING (table_name, column_name) GROUP BY table_name, column_name, m.n, m.mean)
+SELECT table_name, column_name, coalesce(s.n, 0) AS n, s.mean, s.std, s.min, s.q25, s.q50, s.q75, s.max
+FROM keys LEFT JOIN s USING (table_name, column_name)"""
 
 DESCRIBE_TEXT_SQL = """
 WITH v AS (
@@ -119,10 +126,15 @@ WITH v AS (
   UNION ALL SELECT 'links', 'imdb_id', imdb_id FROM links
   UNION ALL SELECT 'genome_tags', 'tag', tag FROM genome_tags),
 c AS (SELECT table_name, column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL
-      GROUP BY ALL)
-SELECT table_name, column_name, sum(n)::BIGINT AS n, count(*) AS n_distinct,
-       arg_min(value, (-n, encode(value))) AS top, max(n) AS freq
-FROM c GROUP BY table_name, column_name"""
+      GROUP BY ALL),
+keys AS (SELECT * FROM (VALUES ('movies', 'title'), ('movies', 'genres'), ('tags', 'tag'),
+          ('links', 'imdb_id'), ('genome_tags', 'tag')) k(table_name, column_name)),
+s AS (SELECT table_name, column_name, sum(n)::BIGINT AS n, count(*) AS n_distinct,
+             arg_min(value, (-n, encode(value))) AS top, max(n) AS freq
+      FROM c GROUP BY table_name, column_name)
+SELECT table_name, column_name, coalesce(s.n, 0)::BIGINT AS n, coalesce(s.n_distinct, 0) AS n_distinct,
+       s.top, s.freq
+FROM keys LEFT JOIN s USING (table_name, column_name)"""
 
 TITLE_VALUE_COUNTS_SQL = """
 SELECT title, count(*) AS n FROM movies WHERE title IS NOT NULL GROUP BY title"""

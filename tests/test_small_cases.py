@@ -104,3 +104,19 @@ def test_random_split_is_stable_and_balanced(spark):
     assert abs(share - 0.2) < 0.01
     other = label_random_split(base, 0.2, seed=6)
     assert other.exceptAll(a).count() > 0
+
+
+def test_profiles_keep_all_null_columns(spark):
+    from reclift.operators import profile as PR
+    df = spark.createDataFrame([(1, None, None), (2, None, None)], "id long, x double, t string")
+    num = PR.describe_numeric(PR.long_values([("t1", df, "x")], "double"),
+                              PR.column_keys(spark, [("t1", "x")])).first()
+    assert num["n"] == 0 and num["mean"] is None and num["q50"] is None
+    txt = PR.describe_text(PR.long_values([("t1", df, "t")], "string"),
+                           PR.column_keys(spark, [("t1", "t")])).first()
+    assert (txt["n"], txt["n_distinct"], txt["top"], txt["freq"]) == (0, 0, None, None)
+    vals = spark.createDataFrame([("t1", "c", "b"), ("t1", "c", "a"), ("t1", "c", "b"),
+                                  ("t1", "c", "a"), ("t1", "c", "c"), ("t1", "c", None)],
+                                 "table_name string, column_name string, value string")
+    row = PR.describe_text(vals, PR.column_keys(spark, [("t1", "c")])).first()
+    assert (row["n"], row["n_distinct"], row["top"], row["freq"]) == (5, 3, "a", 2)
