@@ -107,13 +107,16 @@ def ranking_metrics_at_k(spark: SparkSession, data_dir: str, split: str = "val")
     """Precision, MAP and NDCG at 1, 5, 15, 25 and 100 against one split's truth."""
     users, items = _factors(spark, data_dir)
     per = _factor_per_user(labelled(spark, data_dir), users, items, RANKING_KS, splits=(split,))
-    return M.mean_metrics_long(per, ["split"], RANKING_KS).drop("split")
+    split_df = spark.createDataFrame([(split,)], "split string")
+    return M.mean_metrics_long(per, ["split"], RANKING_KS, split_df).drop("split")
 
 
 def mean_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     users, items = _factors(spark, data_dir)
     per = _factor_per_user(labelled(spark, data_dir), users, items, [100], with_map=True)
-    return per.groupBy("split").agg(F.count(F.lit(1)).alias("n_users"), F.avg("ap").alias("map"))
+    means = per.groupBy("split").agg(F.count(F.lit(1)).alias("n_users"), F.avg("ap").alias("map"))
+    return (_splits_frame(spark).join(means, "split", "left")
+            .select("split", F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"), "map"))
 
 
 def evaluate_factors(spark: SparkSession, lab: DataFrame, users: DataFrame, items: DataFrame,

@@ -120,3 +120,15 @@ def test_profiles_keep_all_null_columns(spark):
                                  "table_name string, column_name string, value string")
     row = PR.describe_text(vals, PR.column_keys(spark, [("t1", "c")])).first()
     assert (row["n"], row["n_distinct"], row["top"], row["freq"]) == (5, 3, "a", 2)
+
+
+def test_empty_split_keeps_its_metric_rows(spark):
+    # made-up ratings of one user: no validation users exist (floor(1/2) = 0)
+    from reclift.operators import metrics as M
+    per = spark.createDataFrame([("test", 1, 2, 1, 0.5, 0.5, 0.6)],
+                                "split string, user_id long, n_truth int, hits_15 int, precision_15 double, "
+                                "ap_15 double, ndcg_15 double")
+    keys = spark.createDataFrame([("val",), ("test",)], "split string")
+    rows = {r["split"]: r for r in M.mean_metrics_long(per, ["split"], [15], keys).collect()}
+    assert rows["val"]["n_users"] == 0 and rows["val"]["precision_at_k"] is None
+    assert rows["test"]["n_users"] == 1 and rows["test"]["map_at_k"] == 0.5
