@@ -36,6 +36,25 @@ def rating_is_valid(rating: str = "rating", ts: str = "ts") -> Column:
     return quarantine_reason(rating, ts).isNull()
 
 
+def version_key(rating: str = "rating", ts: str = "ts") -> Column:
+    """A long that orders valid ratings by ``ts``, then by rating.
+
+    Valid ratings are half stars, so ``rating * 2`` is an integer from 1 to 10
+    and fits in four bits below ``ts``; a plain ``max`` of this key (a hash
+    aggregate) picks the same row as ``max(struct(ts, rating))`` (a sort
+    aggregate). Only meaningful for rows passing :func:`rating_is_valid`.
+    """
+    return F.col(ts) * 16 + (F.col(rating) * 2).cast("long")
+
+
+def version_ts(key: Column) -> Column:
+    return F.shiftright(key, 4)
+
+
+def version_rating(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(15)).cast("double") / 2.0
+
+
 def event_time(ts: str | Column = "ts") -> Column:
     """Epoch seconds read as a UTC instant."""
     col = F.col(ts) if isinstance(ts, str) else ts

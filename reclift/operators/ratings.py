@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reclift.functions.columns import event_time, quarantine_reason, rating_is_valid
+from reclift.functions.columns import (event_time, quarantine_reason, rating_is_valid,
+                                       version_key, version_rating, version_ts)
 
 RATING_COLS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -23,17 +24,17 @@ def current_ratings(raw: DataFrame) -> DataFrame:
     """The current rating of every (user, movie): the valid row with the
     greatest ``ts``, ties broken by the greater rating.
 
-    One grouped ``max`` of a ``(ts, rating)`` struct, so it is a partial
-    aggregate: repeats and re-ratings collapse map-side before the shuffle,
-    and reading the input twice gives the same output.
+    One grouped ``max`` of a long version key (``ts`` and the half-star
+    rating packed together), so it is a partial hash aggregate: repeats and
+    re-ratings collapse map-side before the shuffle, and reading the input
+    twice gives the same output.
     """
     latest = (raw.where(rating_is_valid())
               .groupBy("user_id", "movie_id")
-              .agg(F.max(F.struct("ts", "rating")).alias("_cur")))
-    return latest.select("user_id", "movie_id",
-                         F.col("_cur.rating").alias("rating"),
-                         F.col("_cur.ts").alias("ts"),
-                         event_time(F.col("_cur.ts")).alias("rated_at"))
+              .agg(F.max(version_key()).alias("_key")))
+    ts = version_ts(F.col("_key"))
+    return latest.select("user_id", "movie_id", version_rating(F.col("_key")).alias("rating"),
+                         ts.alias("ts"), event_time(ts).alias("rated_at"))
 
 
 def ingest_counts(raw: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streaming ingest of rating events.
 
 ``run_ratings_upsert`` keeps each (user, movie)'s current rating: a streaming
-``max`` of ``(ts, rating)`` per pair held in the state store, so a late row
+``max`` of the packed ``(ts, rating)`` version key per pair held in the state store, so a late row
 with an older ``ts`` never wins and a newer one always does. Each micro-batch
 writes the changed pairs to its own folder (``batch=<id>``, overwritten if the
 batch is replayed), so a restart from the checkpoint neither loses nor
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reclift.functions.columns import event_time, quarantine_reason, rating_is_valid
+from reclift.functions.columns import (event_time, quarantine_reason, rating_is_valid,
+                                       version_key, version_rating, version_ts)
 from reclift.sources.tables import RATINGS_SCHEMA
 from reclift.streaming.sources import batch_folder_writer, file_stream
 
@@ -39,9 +40,9 @@ def run_ratings_upsert(spark: SparkSession, source: str, table_dir: str, quarant
     events = rating_stream(spark, source, max_files_per_trigger)
     current = (events.where(rating_is_valid())
                .groupBy("user_id", "movie_id")
-               .agg(F.max(F.struct("ts", "rating")).alias("cur"))
-               .select("user_id", "movie_id", F.col("cur.ts").alias("ts"),
-                       F.col("cur.rating").alias("rating")))
+               .agg(F.max(version_key()).alias("_key"))
+               .select("user_id", "movie_id", version_ts(F.col("_key")).alias("ts"),
+                       version_rating(F.col("_key")).alias("rating")))
     upsert = current.writeStream.outputMode("update").foreachBatch(batch_folder_writer(table_dir))
     rejected = (events.select("user_id", "movie_id", "rating", "ts", quarantine_reason().alias("reason"))
                 .where(F.col("reason").isNotNull()))
@@ -57,9 +58,10 @@ def run_ratings_upsert(spark: SparkSession, source: str, table_dir: str, quarant
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The upserted table: latest (ts, rating) per pair across all batches."""
     raw = spark.read.schema("user_id long, movie_id long, ts long, rating double").parquet(table_dir)
-    best = raw.groupBy("user_id", "movie_id").agg(F.max(F.struct("ts", "rating")).alias("cur"))
-    return best.select("user_id", "movie_id", F.col("cur.rating").alias("rating"),
-                       F.col("cur.ts").alias("ts"), event_time(F.col("cur.ts")).alias("rated_at"))
+    best = raw.groupBy("user_id", "movie_id").agg(F.max(version_key()).alias("_key"))
+    ts = version_ts(F.col("_key"))
+    return best.select("user_id", "movie_id", version_rating(F.col("_key")).alias("rating"),
+                       ts.alias("ts"), event_time(ts).alias("rated_at"))
 
 
 DELTA_SCHEMA = "movie_id long, d_rows long, d_sum double"
