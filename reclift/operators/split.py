@@ -26,11 +26,13 @@ def label_temporal_split(current: DataFrame, holdout_num: int = 3,
     is one user id, found by numbering the distinct users and passed as a
     scalar subquery, so no per-user table is joined back to the rows.
     """
-    placed = ordered_positions(current, ["user_id"],
+    # The Arrow pass carries every column it is given, so pass only these.
+    rows = current.select("user_id", "movie_id", "rating", "ts")
+    placed = ordered_positions(rows, ["user_id"],
                                [F.col("ts").desc(), F.col("movie_id").asc()],
                                pos_col="_pos", total_col="_n")
     held = F.col("_pos") < F.floor(F.col("_n") * holdout_num / holdout_den)
-    users = ordered_positions(current.select("user_id").distinct(), [], [F.col("user_id").asc()],
+    users = ordered_positions(rows.select("user_id").distinct(), [], [F.col("user_id").asc()],
                               pos_col="_upos", total_col="_users")
     border = (users.where(F.col("_upos") == F.floor(F.col("_users") / 2))
               .select("user_id").scalar())
