@@ -9,6 +9,7 @@ from reclift.functions.columns import dot
 from reclift.operators import metrics as M
 from reclift.operators.split import heldout_pairs
 from reclift.operators.vectors import top_k_by_score
+from reclift.plans.baseline import baseline_per_user
 from reclift.plans.common import TEMPORAL_SPLIT_CTE, labelled
 from reclift.session import fresh_dir
 from reclift.sources.sinks import write_csv_rows
@@ -269,3 +270,21 @@ per AS (
          (SELECT count(*) FROM topk p WHERE p.user_id = c.id) AS len
   FROM (SELECT id FROM user_factors ORDER BY id LIMIT 100) c)
 SELECT count(*) AS n_users, avg(CASE WHEN len > 0 THEN hits / len ELSE 0 END) AS mean_precision FROM per"""
+
+
+def worst_served_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per held-out user: training activity, truth size, and AP@100 of both the
+    shared popular list and the saved-factor top-100 (NULL without factors),
+    with their difference - sorted to show the users either method fails."""
+    lab = labelled(spark, data_dir)
+    base = baseline_per_user(lab, [100]).select("split", "user_id", "n_truth",
+                                                 F.col("ap_100").alias("baseline_ap_at_100"))
+    users, items = read_table(spark, data_dir, "user_factors"), read_table(spark, data_dir, "item_factors")
+    model = _factor_per_user(lab, users, items, [100]).select(
+        "split", "user_id", F.col("ap_100").alias("factor_ap_at_100"))
+    activity = (lab.where(F.col("split") == "train").groupBy("user_id")
+                .agg(F.count(F.lit(1)).alias("n_train")))
+    return (base.join(model, ["split", "user_id"], "left").join(activity, "user_id", "left")
+            .select("split", "user_id", F.coalesce("n_train", F.lit(0)).alias("n_train"), "n_truth",
+                    "baseline_ap_at_100", "factor_ap_at_100",
+                    (F.col("factor_ap_at_100") - F.col("baseline_ap_at_100")).alias("factor_minus_baseline")))

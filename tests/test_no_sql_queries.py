@@ -96,3 +96,16 @@ def test_projection_report_one_row_per_item(spark, sf0001):
     n = spark.read.parquet(f"{sf0001}/item_factors.parquet").count()
     assert len(rep) == n and rep.id.is_unique
     assert rep[["pc1", "fuzzy_x", "fuzzy_y", "perplexity_x", "perplexity_y"]].notna().all().all()
+
+
+def test_worst_served_users_joins_both_views(spark, sf001):
+    from reclift.plans.baseline import per_user_baseline_hits
+    from reclift.plans.factor_models import per_user_ranking_metrics, worst_served_users
+    got = worst_served_users(spark, sf001).toPandas()
+    base = per_user_baseline_hits(spark, sf001).toPandas()
+    fac = per_user_ranking_metrics(spark, sf001).toPandas()
+    assert len(got) == len(base) and not got.duplicated(["split", "user_id"]).any()
+    m = got.merge(fac[["split", "user_id", "ap_at_100"]], on=["split", "user_id"], how="left")
+    assert np.allclose(m.factor_ap_at_100.fillna(-1), m.ap_at_100.fillna(-1))
+    b = got.merge(base[["split", "user_id", "ap_at_100"]], on=["split", "user_id"])
+    assert np.allclose(b.baseline_ap_at_100, b.ap_at_100)
