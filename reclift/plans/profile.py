@@ -73,8 +73,8 @@ def inspect_datasets(spark: SparkSession, data_dir: str, preview_rows: int = 5,
     for name in SCHEMAS:
         df = read_table(spark, data_dir, name)
         prev = PR.preview(df, preview_rows, PREVIEW_ORDER[name])
-        parts.append(rows("preview", prev.withColumn("_i", F.monotonically_increasing_id()),
-                          F.lit(name), F.lit(None).cast("string"), F.lit("row"), F.col("row")))
+        parts.append(rows("preview", prev, F.lit(name), F.lit(None).cast("string"),
+                          F.lit("row"), F.col("row")))
     nulls = null_counts(spark, data_dir)
     counts = nulls.select("table_name", "n_rows").distinct()
     parts.append(rows("rows", counts, F.col("table_name"), F.lit(None).cast("string"),
