@@ -39,3 +39,16 @@ def test_split_reads_prune_by_partition(spark, sf001):
     df = baseline.popularity_baseline(spark, sf001)
     plan = _final_plan(df)
     assert "PartitionFilters: [isnotnull(split" in plan or "(split" in plan
+
+
+def test_current_ratings_hash_aggregate(spark, sf001):
+    plan = _final_plan(current(spark, sf001))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_scans_read_only_needed_columns(spark, sf001):
+    from reclift.plans import profile
+    plan = _final_plan(profile.title_value_counts(spark, sf001))
+    assert "ReadSchema: struct<title:string>" in plan
+    plan = _final_plan(profile.movies_missing_tmdb(spark, sf001))
+    assert "PushedFilters: [IsNull(tmdb_id)]" in plan
