@@ -209,3 +209,23 @@ def candidate_counts(queries: DataFrame, items: DataFrame, index: HashIndex) ->
 
 def bucket_sizes(index: HashIndex) -> DataFrame:
     return index.buckets.groupBy("table_id", "bucket").agg(F.count(F.lit(1)).alias("n_items"))
+
+
+def save_hash_index(index: HashIndex, path: str) -> None:
+    """Keep an index with its parameters: ``path/buckets`` (Parquet) and
+    ``path/params`` (one JSON row with the planes and the norm bound)."""
+    spark = index.buckets.sparkSession
+    index.buckets.write.parquet(f"{path}/buckets")
+    params = [(index.planes.shape[0], index.planes.shape[1], index.planes.shape[2],
+               index.planes.ravel().tolist(), float(index.max_norm))]
+    (spark.createDataFrame(params, "n_tables int, n_bits int, width int, planes array<double>, "
+                                   "max_norm double")
+     .coalesce(1).write.json(f"{path}/params"))
+
+
+def load_hash_index(spark, path: str) -> HashIndex:
+    row = spark.read.schema("n_tables int, n_bits int, width int, planes array<double>, "
+                            "max_norm double").json(f"{path}/params").first()
+    planes = np.array(row["planes"], dtype=float).reshape(row["n_tables"], row["n_bits"], row["width"])
+    buckets = spark.read.schema("table_id int, bucket long, movie_id long").parquet(f"{path}/buckets")
+    return HashIndex(planes, row["max_norm"], buckets)

@@ -98,3 +98,16 @@ def test_bucket_partitioned_path_agrees_with_candidate_union(spark, sf001):
     cols = ["qid", "rank", "iid"]
     assert a.select(cols).exceptAll(b.select(cols)).count() == 0
     assert b.select(cols).exceptAll(a.select(cols)).count() == 0
+
+
+def test_saved_index_round_trip(spark, sf001, tmp_path):
+    items = spark.read.parquet(f"{sf001}/item_factors.parquet")
+    users = spark.read.parquet(f"{sf001}/user_factors.parquet").orderBy("id").limit(30)
+    idx = S.build_hash_index(items, n_tables=4, n_bits=2, seed=8)
+    S.save_hash_index(idx, str(tmp_path / "index"))
+    back = S.load_hash_index(spark, str(tmp_path / "index"))
+    assert np.array_equal(back.planes, idx.planes) and back.max_norm == idx.max_norm
+    assert back.buckets.exceptAll(idx.buckets).count() == 0
+    a = S.approximate_search(users, items, idx, 20).collect()
+    b = S.approximate_search(users, items, back, 20).collect()
+    assert sorted(a) == sorted(b)
