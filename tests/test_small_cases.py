@@ -132,3 +132,15 @@ def test_empty_split_keeps_its_metric_rows(spark):
     rows = {r["split"]: r for r in M.mean_metrics_long(per, ["split"], [15], keys).collect()}
     assert rows["val"]["n_users"] == 0 and rows["val"]["precision_at_k"] is None
     assert rows["test"]["n_users"] == 1 and rows["test"]["map_at_k"] == 0.5
+
+
+def test_csv_export_refuses_existing_folder(spark, tmp_path):
+    from reclift.sources.sinks import write_csv_rows
+    df = spark.createDataFrame([(1, 1, 10, 0.5)], "user_id long, rank int, movie_id long, score double")
+    path = str(tmp_path / "recs")
+    write_csv_rows(df, path)
+    with pytest.raises(Exception):
+        write_csv_rows(df, path)
+    write_csv_rows(df, path, overwrite=True)
+    back = read_csv_typed(spark, path, "user_id long, rank int, movie_id long, score double")
+    assert [tuple(r) for r in back.collect()] == [(1, 1, 10, 0.5)]
