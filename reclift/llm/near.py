@@ -1,18 +1,16 @@
 """Near duplicates by Jaccard similarity of word shingles, with signature trees.
 
-The join is exact. Candidates come from a partition filter: two similar sets
-differ in a bounded number of shingles, so when shingles are dealt to a few
-parts more than that, some part is the same in both. Documents that share a
-part are gathered in candidate groups. In each group (large ones are cut into
-blocks) a signature tree is built, whose nodes hold the OR of their members'
-bitmaps and the range of set sizes. Pairs of nodes are visited together and
-dropped once even the largest possible overlap would be too small; what is left
-is compared exactly.
+Documents are first gathered in candidate groups by banded minimum hashes, with
+enough bands that a pair right at the threshold is missed once in a million
+times, and more similar pairs practically never. In each group (large ones are
+cut into blocks) a signature tree is built, whose nodes hold the OR of their
+members' bitmaps and the range of set sizes. Pairs of nodes are visited
+together and dropped once even the largest possible overlap would be too small;
+what is left is compared exactly.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Iterable, Iterator
 
@@ -27,6 +25,8 @@ from reclift.llm.tables import slices, stored, without
 
 BITS = 2048
 LEAF = 8
+ROWS = 8
+MISSED = 1e-6
 #: Largest number of sets compared in one block of a group.
 BLOCK = 4000
 _SPACE = np.zeros(256, bool)
@@ -65,58 +65,26 @@ def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashed, np.searchsorted(owner, np.arange(len(raw) + 1))
 
 
-def size_classes(percent: int, largest: int) -> np.ndarray:
-    """Upper ends of size classes; similar sets are in one class or in neighbouring ones."""
-    ends = [0, 1]
-    while ends[-1] < largest:
-        ends.append(max(ends[-1] + 1, -(-ends[-1] * 100 // percent)))
-    return np.array(ends + [-(-ends[-1] * 100 // percent) + 1])
+def band_count(percent: int) -> int:
+    """Bands that leave two sets of just ``percent`` % similarity apart once in a million times."""
+    return math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS))
 
 
-@functools.cache
-def spare_parts(apart: int, least: float) -> int:
-    """Parts to add so that sets of at least ``least`` shingles seldom have more empty ones."""
-    spare = 2
-    while True:
-        parts = apart + 1 + spare
-        empty = parts * math.exp(-least / parts)
-        if empty + 4 * math.sqrt(empty) <= spare or spare > apart + 8:
-            return spare
-        spare += 1 + spare // 16
-
-
-def part_keys(hashed: np.ndarray, cuts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of which two similar sets share at least one, and the set each belongs to.
-
-    Sets whose larger size is at most ``end`` differ in at most ``apart`` shingles.
-    Of ``apart + 1 + spare`` parts, more than ``spare`` are then the same. Empty
-    parts tell nothing and get no key, except in the rare sets with more than
-    ``spare`` of them, so that any two similar sets still meet.
-    """
-    sizes = np.diff(cuts)
-    ends = size_classes(percent, int(sizes.max(initial=1)))
-    own = np.searchsorted(ends, sizes)
-    keys, owners = [], []
-    for step in (0, 1):
-        level = own + step
-        apart = (100 - percent) * 2 * ends[level] // (100 + percent)
-        spares = np.array([spare_parts(int((100 - percent) * 2 * end // (100 + percent)),
-                                       end * percent * percent / 10_000) for end in ends])[level]
-        parts = np.where(sizes > 0, apart + 1 + spares, 0)
-        first = np.cumsum(parts) - parts
-        owner = np.repeat(np.arange(len(sizes)), parts)
-        of = np.repeat(np.arange(len(sizes)), sizes)
-        cell = first[of] + (mix(hashed + np.uint64(1)) % np.maximum(parts[of], 1).astype(np.uint64)).astype(np.int64)
-        sums = np.zeros(len(owner), np.uint64)
-        np.add.at(sums, cell, mix(hashed + np.uint64(2)))
-        filled = np.bincount(cell, minlength=len(owner)) > 0
-        empty = np.bincount(owner[~filled], minlength=len(sizes))
-        used = filled | (empty[owner] > spares[owner])
-        number = np.arange(len(owner)) - first[owner]
-        key = mix(sums + mix((level[owner] * 1_000_003 + number).astype(np.uint64)))
-        keys.append(key[used])
-        owners.append(owner[used])
-    return np.concatenate(keys), np.concatenate(owners)
+def band_keys(hashed: np.ndarray, cuts: np.ndarray, bands: int) -> np.ndarray:
+    """Keys of each set, one column per band: hashes of ROWS minima under random orders."""
+    filled = np.flatnonzero(np.diff(cuts))
+    items = (mix(hashed) >> np.uint64(32)).astype(np.uint32)
+    factors = np.random.default_rng(5).integers(1, 1 << 31, (bands * ROWS, 2), dtype=np.uint32) * 2 + 1
+    keys = np.zeros((len(cuts) - 1, bands), np.uint64)
+    for band in range(bands):
+        key = np.full(len(filled), band + 1, np.uint64)
+        for factor, shift in factors[band * ROWS:(band + 1) * ROWS]:
+            order = items * factor
+            order ^= order >> np.uint32(15)
+            order *= shift
+            key = mix(key + np.minimum.reduceat(order, cuts[filled])) if len(filled) else key
+        keys[filled, band] = key
+    return keys
 
 
 class SignatureTree:
@@ -235,18 +203,18 @@ def similar_groups(docs: DataFrame, *, width: int = 5, percent: int = 80) -> Dat
     their texts. Other columns are neither read nor returned.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
+    bands = band_count(percent)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
             hashed, cuts = shingles(batch.column(1), width)
             totals = np.concatenate([[0], np.cumsum(mix(hashed + np.uint64(3)), dtype=np.uint64)]).astype(np.uint64)
             totals = totals[cuts[1:]] - totals[cuts[:-1]]
-            keys, owners = part_keys(hashed, cuts, percent)
-            per_doc = np.argsort(owners, kind="stable")
-            offsets = np.searchsorted(owners[per_doc], np.arange(len(batch) + 1)).astype(np.int32)
+            keys = band_keys(hashed, cuts, bands)
+            offsets = (np.arange(len(batch) + 1) * bands).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.diff(cuts)), pa.array(mix(totals).view(np.int64)),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[per_doc].view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))],
                 names=["doc_id", "n_shingles", "set_key", "keys"])
 
     described = stored(docs.select("doc_id", "text").mapInArrow(
