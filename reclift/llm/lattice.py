@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ GROUPS = 4
 SCALE = 0.5
 #: Most vectors of a cell that are compared in one go; larger cells are cut into blocks.
 BLOCK = 2000
+SMALL = 64
 
 
 def _nearest_d8(x: np.ndarray) -> np.ndarray:
@@ -172,6 +174,25 @@ def near_vectors(vectors: DataFrame, *, cosine: float = 0.9, tables: int = 14, s
                     (F.col("vec_id") == F.coalesce("component_id", "vec_id")).alias("kept")))
 
 
+def _with_links(rows: pa.RecordBatch, cuts: np.ndarray, sizes: np.ndarray, cosine: float) -> np.ndarray:
+    """Which cells of at most SMALL vectors hold a pair to link; all are compared side by side."""
+    found = np.zeros(len(sizes), bool)
+    cell = np.repeat(np.arange(len(sizes)), sizes)
+    near = np.flatnonzero((sizes[cell] > 1) & (sizes[cell] <= SMALL))
+    lengths = pc.binary_length(rows.column(5)).to_numpy()
+    for length in np.unique(lengths[near]):
+        at = near[lengths[near] == length]
+        units = np.frombuffer(b"".join(rows.column(5).take(pa.array(at)).to_pylist()), np.float64).reshape(len(at), -1)
+        own = cell[at]
+        for step in range(1, SMALL):
+            i = np.flatnonzero(own[step:] == own[:-step])
+            if not len(i):
+                break
+            close = np.einsum("ij,ij->i", units[i], units[i + step]) >= cosine - 1e-9
+            found[own[i[close]]] = True
+    return found
+
+
 def _compare_cells(rows: pa.RecordBatch, keys: np.ndarray, cosine: float, tables: int,
                    seed: int) -> Iterator[pa.RecordBatch]:
     """Compare the members of each cell.
@@ -183,9 +204,9 @@ def _compare_cells(rows: pa.RecordBatch, keys: np.ndarray, cosine: float, tables
     cuts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]).any(1), [True]]))
     ids, blocks, packed = rows.column(4), rows.column(3).to_numpy(), rows.column(5)
     left, right, counted = [], [], np.zeros(len(rows), np.int64)
-    for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-        if high - low < 2:
-            continue
+    sizes = np.diff(cuts)
+    worth = _with_links(rows, cuts, sizes, cosine) | (sizes > SMALL)
+    for low, high in zip(cuts[:-1][worth].tolist(), cuts[1:][worth].tolist()):
         units = np.frombuffer(b"".join(packed.slice(low, high - low).to_pylist()), np.float64).reshape(high - low, -1)
         linked = units @ units.T >= cosine
         np.fill_diagonal(linked, False)

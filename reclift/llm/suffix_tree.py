@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 from reclift.llm.hashing import SpanHasher, lower_bytes
 from reclift.llm.tables import slices, stored
 
-DEPTH = 5
-FLOOR = 2e-6
+DEPTH = 6
+FLOOR = 5e-7
 #: Words above this share of all tokens, at most its inverse, are looked up inside the tasks.
 FREQUENT = 2e-6
 #: Least gain in bits, over all training text, for a context to become a state.
-GAIN = 40.0
+GAIN = 10.0
 END = 10
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
