@@ -204,7 +204,8 @@ def main_text(page: str | None, reference: str | None = None, template: Iterable
             stack.extend(reversed(node.children()))
     if articles:
         return "\n".join(text for node in articles for text in blocks(node))
-    return "\n".join(blocks(root, dropped))
+    # On a host whose pages are all copies nothing varies, and nothing is template.
+    return "\n".join(blocks(root, dropped) or blocks(root))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -227,11 +228,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
         for batch in slices(batches, "html"):
             out = []
             for name, page, reference in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                root = parse(page)
+                root, sums = parse(page), {}
                 for place, node in slots(root, outline(root), reference_outline(reference)):
                     if not holds_article(node):
-                        text = "\n".join(blocks(node))
-                        out.append((name, place, zlib.crc32(text.encode("utf-8", "replace"))))
+                        text = "\n".join(blocks(node)).encode("utf-8", "replace")
+                        sums[place] = zlib.crc32(text, sums.get(place, 0))
+                out += [(name, place, number) for place, number in sums.items()]
             names, places, texts = zip(*out) if out else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(places, pa.string()),
                                               pa.array(texts, pa.int64())], names=["host", "place", "sum"])

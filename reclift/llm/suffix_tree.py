@@ -116,7 +116,7 @@ def grow_tree(keys: np.ndarray, counts: np.ndarray, depths: np.ndarray, totals:
                              [*tree.rest, *[np.empty(0)] * (DEPTH + 1 - depth)]).score(key)
         whole = kept + spare
         chance = (count + spare[place] * 10 ** shorter) / whole[place]
-        gain = np.bincount(place, count * (np.log2(chance) - shorter / np.log10(2)), minlength=len(contexts))
+        gain = np.bincount(place, count * (np.log2(chance) - shorter / np.log10(2)), minlength=len(contexts)).astype(float)
         gain += np.maximum(total - kept, 0) * np.log2(spare / whole)
         state = gain >= GAIN if depth else np.ones(len(contexts), bool)
         used = state[place]
