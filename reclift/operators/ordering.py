@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reclift.session import shuffle_partitions
+from reclift.session import fresh_dir, shuffle_partitions
 
 
 def _emit(batch: pa.RecordBatch, lpre: np.ndarray, lcnt: np.ndarray, edge: np.ndarray,
@@ -101,46 +101,6 @@ def _local_positions(group_cols, schema, batches):
         yield from flush(True)
 
 
-def _edge_counts(group_cols, schema, batches):
-    """At most two rows per sorted partition: the weight of its first and of
-    its last group inside it (one row when they are the same group)."""
-    cur_key, cur_w, first, pid = None, 0, None, None
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        pid = batch.column("_pid")[0].as_py()
-        keys = [batch.column(c).to_numpy(zero_copy_only=False) for c in group_cols]
-        w = batch.column("_w").to_numpy(zero_copy_only=False).astype(np.int64)
-        change = np.zeros(n, dtype=bool)
-        for k in keys:
-            change[1:] |= k[1:] != k[:-1]
-        change[0] = cur_key is None or tuple(k[0] for k in keys) != cur_key
-        starts = np.flatnonzero(change)
-        if len(starts) == 0:
-            cur_w += int(w.sum())
-            continue
-        b0 = int(starts[0])
-        cur_w += int(w[:b0].sum())
-        if cur_key is not None and first is None:
-            first = (cur_key, cur_w)
-        if first is None and len(starts) > 1:
-            first = (tuple(k[b0] for k in keys), int(w[b0:int(starts[1])].sum()))
-        last_start = int(starts[-1])
-        cur_key = tuple(k[last_start] for k in keys)
-        cur_w = int(w[last_start:].sum())
-    if cur_key is None:
-        return
-    rows = [first] if first is not None else []
-    if first is None or first[0] != cur_key:
-        rows.append((cur_key, cur_w))
-    cols = [pa.array([pid] * len(rows), schema.field("_pid").type)]
-    for i, c in enumerate(group_cols):
-        cols.append(pa.array([r[0][i] for r in rows], schema.field(c).type))
-    cols.append(pa.array([r[1] for r in rows], pa.int64()))
-    yield pa.RecordBatch.from_arrays(cols, schema=schema)
-
-
 def ordered_positions(df: DataFrame, group_cols: list[str], order: list[Column],
                       weight: str | None = None, num_partitions: int | None = None,
                       pos_col: str = "pos", total_col: str = "group_total") -> DataFrame:
@@ -167,17 +127,13 @@ def ordered_positions(df: DataFrame, group_cols: list[str], order: list[Column],
         T.StructField("_lpre", T.LongType()), T.StructField("_lcnt", T.LongType()),
         T.StructField("_edge", T.BooleanType())])
     arrow_schema = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
-    # Two Arrow passes over the same sorted partitions: one numbers every
-    # row, the other emits only each partition's edge-group counts. Both
-    # consume every column, so their inputs are identical and Spark reuses
-    # one range exchange for them (every row keeps its partition).
-    local = tagged.mapInArrow(partial(_local_positions, gcols, arrow_schema), out_schema)
-
-    edge_fields = ([tagged.schema["_pid"]] + [tagged.schema[c] for c in gcols]
-                   + [T.StructField("_cnt", T.LongType())])
-    edge_schema = T.StructType(edge_fields)
-    edge_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in edge_fields])
-    edge_counts = tagged.mapInArrow(partial(_edge_counts, gcols, edge_arrow), edge_schema)
+    # The numbered rows are written once and read twice. Planned twice, they could
+    # be dealt to other partitions the second time, and offsets would not fit.
+    path = fresh_dir(spark, "ordered-positions")
+    tagged.mapInArrow(partial(_local_positions, gcols, arrow_schema), out_schema).write.parquet(path)
+    local = spark.read.schema(out_schema).parquet(path)
+    edge_counts = (local.where("_edge").groupBy("_pid", *gcols)
+                   .agg(F.max("_lcnt").alias("_cnt")))
     by_group = Window.partitionBy(*gcols)
     before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = edge_counts.select(

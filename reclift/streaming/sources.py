@@ -18,9 +18,10 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 def file_stream(spark: SparkSession, source: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files as a stream under a declared schema. ``source`` is a
-    folder that new files land in, or a single file (read through a glob,
-    since the file source watches folders)."""
-    path = source if _is_directory(spark, source) else source.rstrip("/") + "*"
+    folder that new files land in, or a single file (read through a glob that
+    only its name matches, since the file source watches folders)."""
+    folder, slash, name = source.rpartition("/")
+    path = source if _is_directory(spark, source) else f"{folder}{slash}[{name[0]}]{name[1:]}"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

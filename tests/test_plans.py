@@ -2,6 +2,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reclift.operators.ordering import ordered_positions
@@ -18,13 +19,21 @@ def _final_plan(df) -> str:
     return text.split("+- == Initial Plan ==")[0]
 
 
-def test_positions_read_one_range_exchange_twice(spark, sf001):
-    p = ordered_positions(current(spark, sf001), ["user_id"],
-                          [F.col("ts").desc(), F.col("movie_id").asc()])
-    plan = _final_plan(p)
-    assert "isFinalPlan=true" in plan
-    assert plan.count("ReusedExchange") >= 1
-    assert "SinglePartition" not in plan
+def test_positions_do_not_depend_on_exchange_reuse(spark, sf001):
+    ratings = current(spark, sf001)
+    order = [F.col("ts").desc(), F.col("movie_id").asc()]
+    window = Window.partitionBy("user_id")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = ordered_positions(ratings, ["user_id"], order)
+        wanted = ratings.select("user_id", "movie_id",
+                                (F.row_number().over(window.orderBy(*order)) - 1).alias("want"),
+                                F.count("*").over(window).alias("size"))
+        wrong = found.join(wanted, ["user_id", "movie_id"]).where("pos <> want or group_total <> size")
+        assert wrong.count() == 0
+        assert "SinglePartition" not in _final_plan(found)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 @pytest.mark.parametrize("query", [splits.temporal_split, baseline.evaluate_popularity_baseline,
