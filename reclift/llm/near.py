@@ -23,12 +23,11 @@ from reclift.llm.components import components
 from reclift.llm.hashing import SpanHasher, lower_bytes, mix
 from reclift.llm.tables import slices, stored, without
 
-BITS = 2048
-LEAF = 8
+LEAF = 64
 ROWS = 8
 MISSED = 1e-6
 #: Largest number of sets compared in one block of a group.
-BLOCK = 4000
+BLOCK = 1000
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -87,6 +86,11 @@ def band_keys(hashed: np.ndarray, cuts: np.ndarray, bands: int) -> np.ndarray:
     return keys
 
 
+def bitmap_words(sets: list[np.ndarray]) -> int:
+    """64-bit words of a bitmap that the largest set fills to a quarter, 1,024 words at most."""
+    return min(1024, 1 << max(4, (max(map(len, sets)) // 16).bit_length()))
+
+
 class SignatureTree:
     """Tree over sets: OR of bitmaps, surplus and size range per node.
 
@@ -95,14 +99,14 @@ class SignatureTree:
     both nodes have, plus the smaller surplus.
     """
 
-    def __init__(self, sets: list[np.ndarray], members: np.ndarray):
+    def __init__(self, sets: list[np.ndarray], members: np.ndarray, words: int):
         sizes = np.array([len(sets[i]) for i in members])
         lead = np.array([sets[i][0] if len(sets[i]) else 0 for i in members], np.uint64)
         self.members = members[np.lexsort((lead, sizes))]
         self.sizes = np.array([len(sets[i]) for i in self.members])
-        self.bits = np.zeros((len(members), BITS // 64), np.uint64)
+        self.bits = np.zeros((len(members), words), np.uint64)
         for row, i in enumerate(self.members):
-            np.bitwise_or.at(self.bits[row], (sets[i] >> np.uint64(6)) % np.uint64(BITS // 64),
+            np.bitwise_or.at(self.bits[row], (sets[i] >> np.uint64(6)) % np.uint64(words),
                              np.uint64(1) << (sets[i] & np.uint64(63)))
         self.surplus = self.sizes - np.bitwise_count(self.bits).sum(1)
         self.nodes: dict[tuple[int, int], tuple] = {}
@@ -146,8 +150,9 @@ def tree_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray | Non
             root[max(a, b)] = min(a, b)
             links.append((i, j))
 
-    one = SignatureTree(sets, left)
-    other = one if right is None else SignatureTree(sets, right)
+    words = bitmap_words(sets)
+    one = SignatureTree(sets, left, words)
+    other = one if right is None else SignatureTree(sets, right, words)
     for tree in {id(one): one, id(other): other}.values():
         for i in tree.members[1:]:
             compare(int(one.members[0]), int(i))
@@ -178,9 +183,16 @@ def tree_links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray | Non
         if joined >= 0 and joined == connected(other, c, d):
             continue
         if b - a <= LEAF and d - c <= LEAF:
+            roots = np.array([find(int(j)) for j in other.members[c:d]])
             for i in range(a, b):
-                for j in range(max(c, i + 1) if other is one else c, d):
-                    compare(int(one.members[i]), int(other.members[j]))
+                shared = (np.bitwise_count(one.bits[i] & other.bits[c:d]).sum(1)
+                          + np.minimum(one.surplus[i], other.surplus[c:d]))
+                near = shared * (100 + percent) >= percent * (one.sizes[i] + other.sizes[c:d])
+                near &= roots != find(int(one.members[i]))
+                if other is one:
+                    near[:max(0, i + 1 - c)] = False
+                for j in np.flatnonzero(near):
+                    compare(int(one.members[i]), int(other.members[c + j]))
         elif other is one and (a, b) == (c, d):
             m = (a + b) // 2
             stack += [(a, m, a, m), (m, b, m, b), (a, m, m, b)]
