@@ -13,6 +13,9 @@ anchor, so no repeat is missed. The windows of one anchor lie side by side and
 form a phrase; phrases that are equal as a whole are settled at once, and only
 the windows of anchors with several different phrases are ranked one by one,
 by the pair of ranks of their two halves.
+
+What an earlier document of the same slice of text already has is settled before
+the sort, so a passage that very many documents share sends few rows to its rank.
 """
 
 from __future__ import annotations
@@ -70,10 +73,38 @@ def phrases(data: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple
                first + low - starts[text[first]], last - first)
 
 
+def _ranked(a: np.ndarray, b: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """Rows to sort by rank (a, b), in text order; ``known`` ones have an earlier document in this slice.
+
+    Known rows are joined where they touch, and get keys that spread them over the tasks.
+    """
+    order = np.lexsort((doc, b, a))
+    fresh = np.ones(len(a), bool)
+    fresh[1:] = (a[order][1:] != a[order][:-1]) | (b[order][1:] != b[order][:-1])
+    holder = order[np.maximum.accumulate(np.where(fresh, np.arange(len(a)), 0))]
+    known = np.empty(len(a), bool)
+    known[order] = doc[order] != doc[holder]
+    at = np.flatnonzero(known)
+    if len(at):
+        apart = np.ones(len(at), bool)
+        apart[1:] = (doc[at][1:] != doc[at][:-1]) | (start[at][1:] != start[at][:-1] + n[at][:-1])
+        total = np.add.reduceat(n[at], np.flatnonzero(apart))
+        at = at[apart]
+        spread = mix(np.arange(len(at)).astype(np.uint64) + b[0])
+        rest = ~known
+        a, b = np.concatenate([a[rest], spread]), np.concatenate([b[rest], spread])
+        doc, start = np.concatenate([doc[rest], doc[at]]), np.concatenate([start[rest], start[at]])
+        n = np.concatenate([n[rest], total])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
+         pa.array(n.astype(np.int32)), pa.array(np.arange(len(a)) >= len(a) - len(at))],
+        names=["a", "b", "doc_id", "start", "n", "known"])
+
+
 def _first_holders(batches: Iterable[pa.RecordBatch], settle: bool) -> Iterator[pa.RecordBatch]:
-    """Go through rows (a, b, doc, start, n) sorted by a, b, doc and keep what repeats.
+    """Go through rows (a, b, doc, start, n, known) sorted by a, b, doc and keep what repeats.
 
-    A row whose (a, b) has an earlier document comes out as ``covered``. With
+    A row that is known or whose (a, b) has an earlier document comes out as ``covered``. With
     ``settle``, rows of the first document come out uncovered if a has other b's.
     Of what lies before a batch only the last a and its undecided rows are kept.
     """
@@ -86,9 +117,13 @@ def _first_holders(batches: Iterable[pa.RecordBatch], settle: bool) -> Iterator[
             names=["doc_id", "start", "n", "covered"])
 
     for batch in batches:
-        if not len(batch):
-            continue
+        known = batch.column(5).to_numpy(zero_copy_only=False)
         a, b, doc, start, n = (batch.column(i).to_numpy() for i in range(5))
+        if known.any():
+            yield rows([doc[known], start[known], n[known]], True)
+            a, b, doc, start, n = (c[~known] for c in (a, b, doc, start, n))
+        if not len(a):
+            continue
         new_a = np.concatenate([[a0 is None or a[0] != a0], a[1:] != a[:-1]])
         new_b = new_a | np.concatenate([[b0 is None or b[0] != b0], b[1:] != b[:-1]])
         holder = doc[np.maximum.accumulate(np.where(new_b, np.arange(len(a)), 0))].copy()
@@ -133,13 +168,11 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             ids = batch.column(0).to_numpy()
             data, starts = joined(batch.column(1))
             for a, b, text, start, n in phrases(data, starts, length):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(ids[text]),
-                     pa.array(start.astype(np.int32)), pa.array(n.astype(np.int16))],
-                    names=["a", "b", "doc_id", "start", "n"])
+                if len(a):
+                    yield _ranked(a, b, ids[text], start, n)
 
-    row = f"a long, b long, doc_id {kind}, start int, n short"
-    found = f"doc_id {kind}, start int, n short, covered boolean"
+    row = f"a long, b long, doc_id {kind}, start int, n int, known boolean"
+    found = f"doc_id {kind}, start int, n int, covered boolean"
     settled = stored(
         texts.mapInArrow(anchors, row).repartition("a").sortWithinPartitions("a", "b", "doc_id")
         .mapInArrow(lambda batches: _first_holders(batches, True), found), "repeated-phrases")
@@ -160,11 +193,9 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
             text = np.repeat(owner, n)
             start = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
             hasher, at = SpanHasher(data), starts[text] + start
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hasher.spans(at, at + half).view(np.int64)),
-                 pa.array(hasher.spans(at + half, at + length).view(np.int64)), pa.array(ids[text]),
-                 pa.array(start.astype(np.int32)), pa.array(np.ones(len(at), np.int16))],
-                names=["a", "b", "doc_id", "start", "n"])
+            if len(at):
+                yield _ranked(hasher.spans(at, at + half), hasher.spans(at + half, at + length), ids[text], start,
+                              np.ones(len(at), np.int64))
 
     single = (texts.join(edges, F.col("doc_id") == F.col("edge_id")).select("doc_id", "text", "runs")
               .mapInArrow(windows, row).repartition("a", "b").sortWithinPartitions("a", "b", "doc_id")
