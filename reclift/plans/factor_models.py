@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reclift.functions.columns import dot
 from reclift.operators import metrics as M
+from reclift.operators.als import saved_factors
 from reclift.operators.split import heldout_pairs
 from reclift.operators.vectors import top_k_by_score
 from reclift.plans.baseline import baseline_per_user
@@ -142,10 +143,9 @@ def evaluate_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str, model_dir: str,
                          splits=("val", "test")) -> DataFrame:
-    """Evaluate a saved matrix-factorization model folder (``userFactors`` and
-    ``itemFactors`` Parquet, as written by ``ALSModel.save``) on the chosen splits."""
-    users = read_factors(spark, f"{model_dir}/userFactors")
-    items = read_factors(spark, f"{model_dir}/itemFactors")
+    """Evaluate a saved matrix-factorization model folder, as written by
+    ``save_fit`` or ``ALSModel.save``, on the chosen splits."""
+    users, items = saved_factors(spark, model_dir)
     return evaluate_factors(spark, labelled(spark, data_dir), users, items, splits)
 
 
