@@ -7,8 +7,8 @@ ordinary one is evidence. Thresholds on that gain are calibrated on labelled
 documents and give a probability per document.
 
 Zstandard spends two or three bytes on any match, as much as a short word is
-worth. Windows are therefore compressed in a wider alphabet: each run of three
-bytes becomes four pseudo-random bytes. A match then stands for at least three
+worth. Windows are therefore compressed in a wider alphabet: each run of five
+bytes becomes four pseudo-random bytes. A match then stands for at least five
 letters in a row, and what it saves outweighs what it costs.
 """
 
@@ -23,20 +23,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reclift.llm.tables import WORD, lower_ascii, slices, stored
+from reclift.llm.tables import WORD, slices, stored
 
-GRAM = 3
+GRAM = 5
 WIDTH = 4
 LEVEL = 19
 #: Compression gains, in letters, whose number of windows is a feature.
-GAINS = (1.5, 2.5, 3.5, 5.0)
+GAINS = (0.5, 1.5, 2.5, 3.5)
 WINDOW_BYTES = 64
-RUN = 4
 CACHED_WINDOWS = 400_000
 
-_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-
-
 def _pad(word: bytes) -> bytes:
     return b"  " + word + b" "
 
@@ -52,18 +48,24 @@ def _widen(text: bytes) -> bytes:
         .to_bytes(WIDTH, "little") for i in range(len(text) - GRAM + 1))
 
 
-def _cover(words: Iterable[bytes], max_bytes: int, seen: set[bytes]) -> bytes:
-    """Words, most wanted last, that each add letter runs not yet in ``seen``."""
-    chosen, size = [], 0
+def _cover(words: Iterable[bytes], max_bytes: int, wanted: frozenset[bytes] | None = None) -> tuple[bytes, frozenset[bytes]]:
+    """A dictionary of words, most wanted last, that each add letter runs, and these runs.
+
+    With ``wanted``, only such runs count, and a word is cut to the part that holds them.
+    """
+    chosen, size, seen = [], 0, set()
     for word in words:
-        new = _grams(word) - seen
+        padded = _pad(word)
+        at = [i for i in range(len(padded) - GRAM + 1) if wanted is None or padded[i:i + GRAM] in wanted]
+        new = {padded[i:i + GRAM] for i in at} - seen
         if new:
-            seen |= new
-            chosen.append(_pad(word))
-            size += len(word) + 3
+            part = padded[at[0]:at[-1] + GRAM]
+            size += len(part) + 1
             if size > max_bytes:
                 break
-    return b" ".join(reversed(chosen)) + b"  "
+            seen |= new
+            chosen.append(part)
+    return b" ".join(reversed(chosen)) + b"  ", frozenset(seen)
 
 
 @dataclass
@@ -73,17 +75,19 @@ class ToxicityModel:
     ordinary: bytes = b""
     toxic: bytes = b""
     marks: frozenset[bytes] = frozenset()
-    weights: list[float] = field(default_factory=lambda: [0.0] * len(GAINS))
+    weights: list[float] = field(default_factory=lambda: [0.0] * (len(GAINS) + 1))
     bias: float = -5.0
 
     def counts(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Per text, how many windows reach each gain of ``GAINS``."""
+        """Per text, how many windows reach each gain of ``GAINS``, and how many in a hundred reach the least."""
         gain = _gain_function(self)
         out = []
         for text in texts:
-            found = [g for word in (text or "").encode().translate(_LOWER).split() for g in gain(word)]
-            out.append([sum(g >= least for g in found) for least in GAINS])
-        return np.array(out, dtype=float).reshape(-1, len(GAINS))
+            words = (text or "").lower().encode().split()
+            found = [g for word in words for g in gain(word)]
+            reached = [sum(g >= least for g in found) for least in GAINS]
+            out.append([*reached, 100 * reached[0] / max(len(words), 1)])
+        return np.array(out, dtype=float).reshape(-1, len(GAINS) + 1)
 
     def probabilities(self, counts: np.ndarray) -> np.ndarray:
         x = np.log1p(counts) @ np.array(self.weights) + self.bias
@@ -142,7 +146,7 @@ def _fit_weights(counts: np.ndarray, labels: np.ndarray) -> tuple[list[float], f
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, fit_rows: int = 16_000,
                  words: int = 60_000, ordinary_bytes: int = 32_768,
-                 toxic_bytes: int = 4_096, seed: int = 7) -> ToxicityModel:
+                 toxic_bytes: int = 8_192, seed: int = 7) -> ToxicityModel:
     """Train dictionaries and thresholds on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     At most about ``fit_rows`` labelled documents are read, drawn by a hash of
@@ -164,28 +168,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, fit_rows: int = 16_000,
     if not n_toxic or not n_clean:
         return ToxicityModel()
     found = (sample.select("label", F.explode(F.array_distinct(
-                 F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(WORD), F.lit(0)))).alias("word"))
-             .where(F.length("word") <= WINDOW_BYTES)
+                 F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+             .where(F.octet_length("word") <= WINDOW_BYTES)
              .groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
     toxic_rate = (F.col("toxic") + 0.5) / (n_toxic + 1)
     clean_rate = (F.col("clean") + 0.5) / (n_clean + 1)
-    contrast = F.col("toxic") * F.log(toxic_rate / clean_rate)
     usual = found.where("clean >= 3").orderBy(F.desc("clean"), "word").limit(words)
     # Forms of one word rarely repeat, so what tells is its letter runs, counted over all forms.
+    padded = F.concat(F.lit("  "), "word", F.lit(" ")).cast("binary")
     runs = found.select("word", "toxic", "clean", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length("word") - RUN + 2, F.lit(1))),
-        lambda i: F.substring(F.concat(F.lit(" "), "word"), i, F.lit(RUN))))).alias("run"))
-    telling_runs = (runs.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                    .where((F.col("toxic") >= 6) & (toxic_rate > 20 * clean_rate))
-                    .select(F.col("run").alias("telling"), contrast.alias("contrast")))
-    telling = (runs.where("toxic > 0 and clean = 0").join(telling_runs, F.col("run") == F.col("telling"))
-               .groupBy("word").agg(F.max("contrast").alias("contrast"), F.first("toxic").alias("toxic"))
-               .orderBy(F.desc("contrast"), F.desc("toxic"), "word").limit(words))
-    seen: set[bytes] = set()
-    ordinary = _cover((r["word"].encode() for r in usual.select("word").collect()), ordinary_bytes, seen)
-    before = frozenset(seen)
-    extra = _cover((r["word"].encode() for r in telling.select("word").collect()), toxic_bytes, seen)
-    model = ToxicityModel(ordinary, extra + ordinary, frozenset(seen - before))
+        F.sequence(F.lit(1), F.greatest(F.octet_length("word") + 4 - GRAM, F.lit(1))),
+        lambda i: F.substring(padded, i, F.lit(GRAM))))).alias("run"))
+    telling = (runs.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+               .where((F.col("toxic") >= 4) & (toxic_rate > 10 * clean_rate))
+               .select(F.col("run").alias("telling"), (F.col("toxic") * F.log(toxic_rate / clean_rate)).alias("contrast"))
+               .orderBy(F.desc("contrast"), "telling").limit(words))
+    telling = stored(telling, "toxicity-runs")
+    worst = (runs.where("toxic > 0").join(telling, F.col("run") == F.col("telling"))
+             .groupBy("word").agg(F.max("contrast").alias("contrast"), F.first("toxic").alias("toxic"))
+             .orderBy(F.desc("contrast"), F.desc("toxic"), "word").limit(words))
+    ordinary, _ = _cover((r["word"].encode() for r in usual.select("word").collect()), ordinary_bytes)
+    extra, marks = _cover((r["word"].encode() for r in worst.select("word").collect()), toxic_bytes,
+                          frozenset(bytes(r["telling"]) for r in telling.select("telling").collect()))
+    model = ToxicityModel(ordinary, extra + ordinary, marks)
     rows = _counted(sample, model, "label_id").join(
         sample.select(F.col("label_id").alias("id"), "label"), F.col("doc_id") == F.col("id")).collect()
     counts = np.array([r["counts"] for r in rows], dtype=float)
@@ -209,7 +214,7 @@ def _counted(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id") -> D
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row (doc_id, score, windows) per row of ``docs``; 1 is surely toxic.
 
-    ``windows`` counts the windows at each gain. Null and empty texts have no
+    ``windows`` counts the windows at each gain, then how many in a hundred reach the least gain. Null and empty texts have no
     windows and get the score of a text without evidence. Repeated rows are
     scored each, ties cannot arise, and other columns are neither read nor returned.
     """
