@@ -8,10 +8,8 @@ becomes ``[x, sqrt(M^2 - |x|^2)]`` (norm ``M``) and a query ``q`` becomes
 a query scores exactly only the items that share its bucket in some table.
 
 The index is a table ``(table_id, bucket, movie_id)`` with its parameters
-(planes and ``M``). Search joins nothing pairwise: queries are hashed into
-blocks, each block task gets the items with their bucket codes, builds
-per-table inverted lists, and scores each query against exactly the union of
-its buckets - one top-k and one distinct candidate count per query.
+(planes and ``M``). :mod:`reclift.operators.clusters` prunes better on short
+dense vectors and adapts to a wanted recall.
 """
 
 from __future__ import annotations
@@ -28,7 +26,6 @@ from pyspark.sql import types as T
 from reclift.operators.vectors import top_k_by_score
 
 
-
 @dataclass
 class HashIndex:
     planes: np.ndarray        # (n_tables, n_bits, dim + 1)
@@ -89,87 +86,14 @@ def query_buckets(queries: DataFrame, index: HashIndex) -> DataFrame:
             .select("id", "features", F.posexplode("_codes").alias("table_id", "bucket")))
 
 
-CANDIDATE_SCHEMA = "qid long, iid long, score double, rank int, n_candidates long"
-
-
-def _candidate_scorer(k: int):
-    """Score each query only against items sharing one of its buckets."""
-    def score_block(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "iid": pd.Series([], dtype="int64"),
-                              "score": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32"),
-                              "n_candidates": pd.Series([], dtype="int64")})
-        if len(q) == 0 or len(items) == 0:
-            return empty
-        items = items.sort_values("iid", kind="stable")
-        iid = items["iid"].to_numpy(np.int64)
-        imat = np.stack(items["features"].to_numpy()).astype(np.float64)
-        icodes = np.stack(items["codes"].to_numpy()).astype(np.int64)
-        inverted = []
-        for t in range(icodes.shape[1]):
-            order = np.argsort(icodes[:, t], kind="stable")
-            keys, starts = np.unique(icodes[order, t], return_index=True)
-            ends = np.append(starts[1:], len(order))
-            inverted.append({int(c): order[a:b] for c, a, b in zip(keys, starts, ends)})
-        qid = q["qid"].to_numpy(np.int64)
-        qmat = np.stack(q["features"].to_numpy()).astype(np.float64)
-        qcodes = np.stack(q["codes"].to_numpy()).astype(np.int64)
-        out_q, out_i, out_s, out_r, out_n = [], [], [], [], []
-        none = np.empty(0, dtype=np.int64)
-        for r in range(len(qid)):
-            parts = [inverted[t].get(int(qcodes[r, t]), none) for t in range(qcodes.shape[1])]
-            cand = np.unique(np.concatenate(parts)) if parts else none
-            if len(cand) == 0:
-                continue
-            scores = imat[cand] @ qmat[r]
-            order = np.argsort(-scores, kind="stable")[:k]
-            chosen = cand[order]
-            out_q.append(np.full(len(chosen), qid[r], np.int64))
-            out_i.append(iid[chosen])
-            out_s.append(scores[order])
-            out_r.append(np.arange(1, len(chosen) + 1, dtype=np.int32))
-            out_n.append(np.full(len(chosen), len(cand), np.int64))
-        if not out_q:
-            return empty
-        return pd.DataFrame({"qid": np.concatenate(out_q), "iid": np.concatenate(out_i),
-                             "score": np.concatenate(out_s), "rank": np.concatenate(out_r),
-                             "n_candidates": np.concatenate(out_n)})
-    return score_block
-
-
-def _candidate_search(queries: DataFrame, items: DataFrame, index: HashIndex, k: int,
-                      query_block: int = 2048) -> DataFrame:
-    """Rows ``qid, rank, iid, score, n_candidates`` (the count repeats per row).
-
-    Queries are hashed into blocks; every block task receives the items with
-    their bucket codes, builds per-table inverted lists, and for each query
-    scores exactly the union of the items in its buckets.
+def hash_search(queries: DataFrame, items: DataFrame, index: HashIndex, k: int = 100) -> DataFrame:
+    """Top ``k`` by inner product among the items that share a bucket: ``qid, rank, iid, score``.
+
+    Each (table, bucket) is a partition of the blocked scorer, so only a
+    bucket's items meet its queries; per-table winners (at most ``tables * k``
+    per query) are merged per query. Scores are exact; a query may get fewer
+    than ``k`` items, or none, when its buckets hold fewer.
     """
-    import math
-    n_q = queries.count()
-    blocks = max(1, math.ceil(n_q / query_block))
-    qcodes = _bucket_udf(index.planes, index.max_norm, is_query=True)
-    icodes = _bucket_udf(index.planes, index.max_norm, is_query=False)
-    q = queries.select(F.col("id").alias("qid"), F.col("features").cast("array<double>").alias("features"),
-                       qcodes("features").alias("codes"),
-                       F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("ublock"))
-    it = (items.select(F.col("id").alias("iid"), F.col("features").cast("array<double>").alias("features"),
-                       icodes("features").alias("codes"))
-          .withColumn("ublock", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
-    return (q.groupBy("ublock").cogroup(it.groupBy("ublock"))
-            .applyInPandas(_candidate_scorer(k), CANDIDATE_SCHEMA))
-
-
-# Largest catalogue copied whole into each query-block task (about 50 MB of
-# doubles and codes at 16 dimensions and 16 tables); beyond it, search runs
-# per hash bucket so no task ever holds more than one bucket's items.
-MAX_ITEMS_PER_TASK = 200_000
-
-
-def _bucket_partitioned_search(queries: DataFrame, items: DataFrame, index: HashIndex,
-                               k: int) -> DataFrame:
-    """Search for large catalogues: each (table, bucket) is a partition of the
-    blocked scorer, so only a bucket's items meet its queries; per-table
-    winners (at most ``tables * k`` per query) are merged per query."""
     qcodes = _bucket_udf(index.planes, index.max_norm, is_query=True)
     width = 1 << max(index.n_bits, 0)
     q = (queries.select("id", "features", F.posexplode(qcodes("features")).alias("table_id", "bucket"))
@@ -184,29 +108,6 @@ def _bucket_partitioned_search(queries: DataFrame, items: DataFrame, index: Hash
             .where(F.col("rank") <= k).select("qid", "rank", "iid", "score"))
 
 
-def approximate_search(queries: DataFrame, items: DataFrame, index: HashIndex,
-                       k: int = 100, max_items_per_task: int = MAX_ITEMS_PER_TASK) -> DataFrame:
-    """Approximate top ``k`` by inner product: ``qid, rank, iid, score``.
-
-    Scores are exact for every returned item; a query may get fewer than
-    ``k`` items (or none) when its buckets hold fewer. Catalogues up to
-    ``max_items_per_task`` are searched by candidate union per query block;
-    larger ones per hash bucket.
-    """
-    if items.count() <= max_items_per_task:
-        return _candidate_search(queries, items, index, k).select("qid", "rank", "iid", "score")
-    return _bucket_partitioned_search(queries, items, index, k)
-
-
-def candidate_counts(queries: DataFrame, items: DataFrame, index: HashIndex) -> DataFrame:
-    """Per query: how many distinct items the search scores (those sharing a
-    bucket with it in some table), as ``qid, n_candidates``; 0 when none."""
-    found = (_candidate_search(queries, items, index, 1)
-             .select("qid", "n_candidates"))
-    return (queries.select(F.col("id").alias("qid")).join(found, "qid", "left")
-            .select("qid", F.coalesce("n_candidates", F.lit(0)).cast("long").alias("n_candidates")))
-
-
 def bucket_sizes(index: HashIndex) -> DataFrame:
     return index.buckets.groupBy("table_id", "bucket").agg(F.count(F.lit(1)).alias("n_items"))
 

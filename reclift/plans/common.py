@@ -24,7 +24,8 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(read_table(spark, data_dir, "ratings"))
 
 
-def _version(spark: SparkSession, path: str) -> tuple:
+def input_version(spark: SparkSession, path: str) -> tuple:
+    """Size, file count and time of a table, which change when it is rewritten."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -41,7 +42,7 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     the others. The table is reused while the ratings input is unchanged.
     """
     src = table_path(data_dir, "ratings")
-    key = (id(spark.sparkContext), src, _version(spark, src))
+    key = (id(spark.sparkContext), src, input_version(spark, src))
     path = _SPLITS.get(key)
     if path is None:
         path = fresh_dir(spark, "temporal-split")

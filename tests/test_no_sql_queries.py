@@ -70,17 +70,12 @@ def test_random_split_rmse_recomputes_from_factors(spark, sf001):
 
 
 def test_candidate_counts_brute_force(spark, sf001):
-    counts = PS.approximate_candidates(spark, sf001, n_tables=4).toPandas()
-    index = PS.build_hash_index(spark, sf001, n_tables=4).toPandas()
-    items = spark.read.parquet(f"{sf001}/item_factors.parquet")
-    idx = S.build_hash_index(items, n_tables=4, seed=PS.SEED)
-    users = spark.read.parquet(f"{sf001}/user_factors.parquet").orderBy("id").limit(50)
-    qb = S.query_buckets(users, idx).select("id", "table_id", "bucket").toPandas()
-    pairs = qb.merge(index, on=["table_id", "bucket"])
-    want = pairs.groupby("id").movie_id.nunique()
-    got = counts.set_index("user_id").n_candidates
-    for uid, n in want.items():
-        assert got[uid] == n
+    counts = PS.approximate_candidates(spark, sf001).toPandas().set_index("user_id").n_candidates
+    index = PS.cluster_index(spark, sf001)
+    sizes = {r.cluster: r.n for r in index.members.groupBy("cluster").agg(F.sum("n_items").alias("n")).collect()}
+    for user in spark.read.parquet(f"{sf001}/user_factors.parquet").orderBy("id").limit(50).collect():
+        order = np.argsort(-(index.centres @ np.array(user.features, float)), kind="stable")
+        assert counts[user.id] == sum(sizes[c] for c in order[:index.probes])
 
 
 def test_inspection_report_sections(spark, sf001):

@@ -1,6 +1,8 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from reclift.operators import clusters as C
 from reclift.operators import search as S
 from reclift.operators.vectors import top_k_by_score
 from reclift.plans import search as PS
@@ -50,7 +52,7 @@ def test_zero_bits_reproduces_exact_search(spark, sf001):
     items = spark.read.parquet(f"{sf001}/item_factors.parquet")
     users = spark.read.parquet(f"{sf001}/user_factors.parquet").orderBy("id").limit(50)
     idx = S.build_hash_index(items, n_tables=2, n_bits=0)
-    approx = S.approximate_search(users, items, idx, 20)
+    approx = S.hash_search(users, items, idx, 20)
     exact = top_k_by_score(users, items, 20)
     cols = ["qid", "rank", "iid"]
     assert approx.select(cols).exceptAll(exact.select(cols)).count() == 0
@@ -64,7 +66,7 @@ def test_more_tables_never_lower_recall(spark, sf001):
     recalls = []
     for tables in (4, 8, 16):
         idx = S.build_hash_index(items, n_tables=tables, n_bits=3, seed=1)
-        hits = S.approximate_search(users, items, idx, 100).join(exact, ["qid", "iid"]).count()
+        hits = S.hash_search(users, items, idx, 100).join(exact, ["qid", "iid"]).count()
         recalls.append(hits)
     assert recalls == sorted(recalls)
 
@@ -89,15 +91,56 @@ def test_comparison_rows(spark, sf001):
     assert rows["approximate"]["mean_candidates"] <= rows["exact"]["mean_candidates"]
 
 
-def test_bucket_partitioned_path_agrees_with_candidate_union(spark, sf001):
-    items = spark.read.parquet(f"{sf001}/item_factors.parquet")
-    users = spark.read.parquet(f"{sf001}/user_factors.parquet").orderBy("id").limit(80)
-    idx = S.build_hash_index(items, n_tables=6, n_bits=2, seed=3)
-    a = S.approximate_search(users, items, idx, 30)
-    b = S.approximate_search(users, items, idx, 30, max_items_per_task=0)
-    cols = ["qid", "rank", "iid"]
-    assert a.select(cols).exceptAll(b.select(cols)).count() == 0
-    assert b.select(cols).exceptAll(a.select(cols)).count() == 0
+@pytest.fixture(scope="module")
+def big_catalogue(spark, tmp_path_factory):
+    """20,000 movies and 300 users whose tastes gather in groups of uneven popularity."""
+    rng = np.random.default_rng(3)
+    groups = rng.normal(size=(60, 16))
+    items = groups[rng.integers(0, 60, 20_000)] + 0.5 * rng.normal(size=(20_000, 16))
+    items *= rng.lognormal(sigma=0.3, size=(20_000, 1))
+    users = groups[rng.integers(0, 60, 300)] + 0.5 * rng.normal(size=(300, 16))
+    item_df, user_df = _vectors(spark, enumerate(items)), _vectors(spark, enumerate(users))
+    path = str(tmp_path_factory.mktemp("clusters") / "index")
+    return item_df, user_df, C.build_cluster_index(item_df, user_df, path, sample_queries=100), path
+
+
+def test_clusters_keep_recall_on_a_large_catalogue(spark, big_catalogue):
+    items, users, index, _ = big_catalogue
+    found = C.cluster_search(users, index).toPandas()
+    exact = top_k_by_score(users, items).toPandas()
+    both = found.merge(exact, on=["qid", "iid"])
+    assert len(both) >= 0.8 * len(exact)
+    assert np.allclose(both.score_x, both.score_y)
+    counts = C.candidate_counts(users, index).toPandas().set_index("qid").n_candidates
+    assert counts.mean() < 10_000
+    assert (found.groupby("qid").n_candidates.first() == counts).all()
+
+
+def test_cluster_search_returns_the_best_of_the_visited_clusters(spark, big_catalogue):
+    items, users, index, path = big_catalogue
+    back = C.load_cluster_index(spark, path)
+    assert back.probes == index.probes and np.array_equal(back.centres, index.centres)
+    members = {}
+    for row in back.members.collect():
+        members.setdefault(row.cluster, []).extend(np.frombuffer(row.ids, np.int64).tolist())
+    assert sorted(i for ids in members.values() for i in ids) == list(range(20_000))
+    vectors = np.array([r.features for r in items.orderBy("id").collect()], float)
+    found = C.cluster_search(users.where("id < 5"), back, 20).toPandas()
+    for user in users.where("id < 5").collect():
+        query = np.array(user.features, float)
+        visited = np.argsort(-(back.centres @ query), kind="stable")[:back.probes]
+        candidates = np.array(sorted(i for c in visited for i in members[c]))
+        best = candidates[np.argsort(-(vectors[candidates] @ query), kind="stable")[:20]]
+        assert found[found.qid == user.id].sort_values("rank").iid.tolist() == best.tolist()
+
+
+def test_cluster_search_of_empty_tables(spark, tmp_path):
+    some, none = _vectors(spark, [(1, (1, 0)), (2, (0, 1))]), _vectors(spark, [])
+    no_items = C.build_cluster_index(none, some, str(tmp_path / "a"))
+    assert C.cluster_search(some, no_items).count() == 0
+    no_queries = C.build_cluster_index(some, none, str(tmp_path / "b"))
+    assert C.cluster_search(none, no_queries).count() == 0
+    assert C.cluster_search(some, no_queries, 5).count() == 4
 
 
 def test_saved_index_round_trip(spark, sf001, tmp_path):
@@ -108,6 +151,6 @@ def test_saved_index_round_trip(spark, sf001, tmp_path):
     back = S.load_hash_index(spark, str(tmp_path / "index"))
     assert np.array_equal(back.planes, idx.planes) and back.max_norm == idx.max_norm
     assert back.buckets.exceptAll(idx.buckets).count() == 0
-    a = S.approximate_search(users, items, idx, 20).collect()
-    b = S.approximate_search(users, items, back, 20).collect()
+    a = S.hash_search(users, items, idx, 20).collect()
+    b = S.hash_search(users, items, back, 20).collect()
     assert sorted(a) == sorted(b)
