@@ -6,7 +6,8 @@ same on every page belongs to the template and goes; nodes that vary are slots
 for content. An article is content even where pages repeat it, as copies and
 standing passages do. Of what is left, a page's text is its article or, where
 none is marked, all of it. Menus, headers, footers, sidebars, notices, adverts,
-forms and comments that vary are left out by their elements and names.
+forms and comments that vary are left out by their elements and names, but not what they enclose of the main
+text: a body, or an element around an article, is never taken for one of them.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ AROUND = frozenset(
     "navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice alert popup modal overlay newsletter "
     "subscribe signup login comment comments respond replies disqus footer masthead share sharing social related "
     "recommended widget toolbar pagination pager search complementary contentinfo skip".split())
+#: First words of names that tell how a page is laid out (``no-sidebar``), not what an element is.
+LAYOUT = frozenset("no with without has have hide show".split())
+#: Elements that are beside the main text even if they hold articles, such as teasers.
+BESIDE = frozenset("nav aside footer".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
     "strong sub sup time tt u var wbr".split())
@@ -58,6 +63,13 @@ class Node:
         return [p for p in self.parts if isinstance(p, Node)]
 
 
+def name_words(attributes: str) -> set[str]:
+    """Words of the class, id and role names in the attributes of a tag."""
+    names = [re.split(r"[\W_]+", name) for m in NAMES.finditer(attributes)
+             for name in (m[1] or m[2] or m[3] or "").lower().split()]
+    return {word for words in names if len(words) == 1 or words[0] not in LAYOUT for word in words}
+
+
 def parse(page: str) -> Node:
     """DOM tree of a page; unclosed and stray tags are tolerated."""
     root = Node("html")
@@ -86,10 +98,14 @@ def parse(page: str) -> Node:
                         break
                 elif depth < len(stack) and stack[depth].tag in KEPT_OPEN:
                     break
-        names = {w for m in NAMES.finditer(match[4]) for w in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower())}
-        node = Node(tag, tag in LEFT_OUT or not AROUND.isdisjoint(names) or bool(HIDDEN.search(match[4])))
+        node = Node(tag, tag != "body" and (tag in LEFT_OUT or not AROUND.isdisjoint(name_words(match[4]))
+                                            or bool(HIDDEN.search(match[4]))))
         if tag == "header" and not any(n.tag in ("article", "main") for n in stack):
             node.around = True
+        # An article inside another one is a comment or a teaser, and what holds it stays as it is.
+        if tag in ("article", "main") and not any(n.tag == "article" for n in stack):
+            for outer in stack:
+                outer.around = outer.tag in BESIDE
         stack[-1].parts.append(node)
         if tag not in EMPTY and not match[4].endswith("/"):
             stack.append(node)

@@ -54,6 +54,17 @@ def test_wrapper_drops_constant_nodes(spark):
     assert pages.extract_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("page", [
+    '<html><body class="no-sidebar"><div class="menu">Menu</div><article><p>Text</p></article></body></html>',
+    '<body class="no-sidebar"><p>Text</p></body>',
+    '<div class="content with-sidebar"><p>Text</p></div><div class="sidebar">More</div>',
+    '<div class="widget"><article><p>Text</p></article></div><aside><article>More</article></aside>',
+    '<main><form id="search"><article><p>Text</p></article></form></main>',
+    '<article><p>Text</p><div class="comments"><article>Reply</article></div></article>'])
+def test_names_around_the_main_text_do_not_hide_it(page):
+    assert pages.main_text(page) == "Text"
+
+
 TEXTS = ["Hello  world\n\tagain", "", " ", "a▁b", "été: 日本 😀\x00", "x" * 3000, "tion. tion, tion!", "  two  spaces  "]
 
 
