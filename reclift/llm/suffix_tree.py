@@ -7,9 +7,12 @@ distribution diverges enough from that of its suffix; distributions are
 smoothed with those of shorter states, and each byte is scored by the longest state
 that ends before it.
 
-All training text is counted, in one pass and one aggregation. Byte runs
-rarer than ``FLOOR`` of all bytes are left to their suffixes, so the tree has at
-most DEPTH / FLOOR entries, however large the corpus is, and fits every task.
+All training text is counted, and a run of bytes needs ``LEAST`` occurrences,
+however large the corpus is, so the tree grows with the text. It is never in one
+place: contexts that end in the same HEAD bytes form a branch, and each branch is
+grown in one task, which also scores the runs that texts ask of it. Only the
+distributions after fewer than HEAD bytes, whose number the alphabet bounds, are
+known to every task.
 """
 
 from __future__ import annotations
@@ -19,14 +22,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reclift.llm.hashing import SpanHasher, lower_bytes
+from reclift.llm.hashing import SpanHasher, lower_bytes, mix
 from reclift.llm.tables import slices, stored
 
 DEPTH = 6
-FLOOR = 5e-7
+#: Occurrences that a context, or a next byte after it, needs.
+LEAST = 2
+#: Bytes that the contexts of one branch have in common.
+HEAD = 3
+#: Groups into which branches are dealt.
+GROUPS = 1024
 #: Words above this share of all tokens, at most its inverse, are looked up inside the tasks.
 FREQUENT = 2e-6
 #: Least gain in bits, over all training text, for a context to become a state.
@@ -74,7 +84,7 @@ class SuffixTree:
     def score(self, found: np.ndarray) -> np.ndarray:
         """log10 probability of the last byte of each run, given the others."""
         out = np.full(len(found), -np.log10(257.0))
-        for depth in range(DEPTH + 1):
+        for depth in range(len(self.states)):
             own = found & np.uint64((1 << 8 * (depth + 1)) - 1)
             state, place = _lookup(self.states[depth], own >> np.uint64(8))
             out = np.where(state, out + self.rest[depth][place] if len(self.rest[depth]) else out, out)
@@ -91,15 +101,17 @@ def _lookup(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return table[place] == keys, place
 
 
-def grow_tree(keys: np.ndarray, counts: np.ndarray, depths: np.ndarray, totals: dict[int, tuple]) -> SuffixTree:
+def grow_tree(keys: np.ndarray, counts: np.ndarray, depths: np.ndarray, totals: dict[int, tuple],
+              head: SuffixTree | None = None) -> SuffixTree:
     """Tree from frequent runs: ``keys`` of ``depths`` + 1 bytes with ``counts``.
 
     ``totals[d]`` holds sorted contexts of d bytes and how often each occurs.
+    The depths that ``head`` has are taken from it.
     Every distribution keeps the share that its runs leave, and one count more,
     for the distribution of the next shorter state.
     """
-    tree = SuffixTree([], [], [], [])
-    for depth in range(DEPTH + 1):
+    tree = SuffixTree(*map(list, (head.runs, head.scores, head.states, head.rest))) if head else SuffixTree([], [], [], [])
+    for depth in range(len(tree.runs), max(totals) + 1):
         own = depths == depth
         order = np.argsort(keys[own])
         key, count = keys[own][order], counts[own][order].astype(float)
@@ -110,10 +122,7 @@ def grow_tree(keys: np.ndarray, counts: np.ndarray, depths: np.ndarray, totals:
         total = sizes.astype(float)
         kept = np.bincount(place, count, minlength=len(contexts))
         spare = total - kept + 1 + np.bincount(place, minlength=len(contexts)) / 2
-        shorter = SuffixTree([*tree.runs, *[np.empty(0, np.uint64)] * (DEPTH + 1 - depth)],
-                             [*tree.scores, *[np.empty(0)] * (DEPTH + 1 - depth)],
-                             [*tree.states, *[np.empty(0, np.uint64)] * (DEPTH + 1 - depth)],
-                             [*tree.rest, *[np.empty(0)] * (DEPTH + 1 - depth)]).score(key)
+        shorter = tree.score(key)
         whole = kept + spare
         chance = (count + spare[place] * 10 ** shorter) / whole[place]
         gain = np.bincount(place, count * (np.log2(chance) - shorter / np.log10(2)), minlength=len(contexts)).astype(float)
@@ -127,22 +136,124 @@ def grow_tree(keys: np.ndarray, counts: np.ndarray, depths: np.ndarray, totals:
     return tree
 
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """How often each word hash (depth -1) and each run of DEPTH + 1 bytes occurs."""
+def grow_from_runs(keys: np.ndarray, counts: np.ndarray, depths: range, head: SuffixTree | None = None) -> SuffixTree:
+    """Tree whose contexts of ``depths`` bytes come from all distinct runs of the greatest depth."""
+    found, sums, of, totals = [], [], [], {}
+    for depth in reversed(depths):
+        keys, place = np.unique(keys & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        counts = np.bincount(place, counts, minlength=len(keys))
+        often = counts >= LEAST
+        found.append(keys[often]), sums.append(counts[often]), of.append(np.full(often.sum(), depth))
+        contexts, place = np.unique(keys >> np.uint64(8), return_inverse=True)
+        total = np.bincount(place, counts, minlength=len(contexts))
+        totals[depth] = (contexts[total >= LEAST], total[total >= LEAST])
+    return grow_tree(np.concatenate(found), np.concatenate(sums), np.concatenate(of), totals, head)
+
+
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys of all ``parts`` (keys, counts) with the sums of their counts."""
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), minlength=len(keys)).astype(np.int64)
+
+
+def dealt(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts sorted runs group by group, and where each group begins and ends."""
+    group = mix(keys >> np.uint64(8) & np.uint64((1 << 8 * HEAD) - 1)) % np.uint64(GROUPS)
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    return order, np.searchsorted(group[order], np.arange(GROUPS + 1, dtype=np.uint64)).astype(np.int32)
+
+
+def _packed(part: int, keys: np.ndarray, counts: np.ndarray | None) -> pa.RecordBatch:
+    """One row for each group that ``keys`` touch; keys are stored as steps, which compress well."""
+    order, cuts = dealt(keys)
+    keys = keys[order].view(np.int64)
+    steps = np.diff(keys, prepend=0)
+    first = cuts[:-1][np.diff(cuts) > 0]
+    steps[first] = keys[first]
+    none = np.zeros(GROUPS + 1, np.int32)
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(GROUPS, dtype=np.int32)), pa.array(np.full(GROUPS, part)),
+         pa.ListArray.from_arrays(pa.array(cuts), pa.array(steps)),
+         pa.ListArray.from_arrays(pa.array(none if counts is None else cuts),
+                                  pa.array(np.empty(0, np.int64) if counts is None else counts[order]))],
+        names=["group", "part", "steps", "counts"])
+    return batch.filter(pa.array(np.diff(cuts) > 0))
+
+
+PACKED = "group int, part long, steps array<long>, counts array<long>"
+
+
+def _training_runs(docs: DataFrame) -> DataFrame:
+    """Distinct runs of DEPTH + 1 bytes with their counts, packed by group, as part -1."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in slices(batches, "text", 4 << 20):
+            data, text, _, _ = read_words(batch.column(0))
+            held.append(np.unique(runs(data, text), return_counts=True))
+            if sum(len(k) for k, _ in held) > 4_000_000:
+                held = [merged(held)]
+                if len(held[0][0]) > 2_000_000:
+                    yield _packed(-1, *held.pop())
+        if held:
+            yield _packed(-1, *merged(held))
+
+    return docs.select("text").mapInArrow(run, PACKED)
+
+
+def _wanted_runs(parts: DataFrame) -> DataFrame:
+    """Distinct runs of each part of the texts, packed by group."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                data, text, _, _ = read_words(batch.column(1)[i].values)
+                yield _packed(batch.column(0)[i].as_py(), np.unique(runs(data, text)), None)
+
+    return parts.select("part", "texts").mapInArrow(run, PACKED)
+
+
+def _run_scores(training: DataFrame, wanted: DataFrame, head: SuffixTree) -> DataFrame:
+    """Scores of the ``wanted`` runs of each part and group, by the branches that ``training`` gives."""
+    known = training.sparkSession.sparkContext.broadcast(head)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = {-1: [], DEPTH: []}
+        group, held, tree = None, [], None
+        for batch in batches:
+            groups, parts = (batch.column(i).to_numpy() for i in range(2))
+            cuts = np.flatnonzero((np.diff(groups, prepend=-1) != 0) | (np.diff(parts < 0, prepend=False) != 0)
+                                  | (np.arange(len(batch)) % 256 == 0))
+            for start, end in zip(cuts, np.append(cuts[1:], len(batch))):
+                rows = batch.slice(start, end - start)
+                if groups[start] != group:
+                    group, held, tree = groups[start], [], None
+                ends = np.cumsum(pc.list_value_length(rows.column(2)).to_numpy())
+                sums = np.cumsum(rows.column(2).flatten().to_numpy())
+                before = np.concatenate([[0], ends[:-1]])
+                keys = (sums - np.repeat(np.where(before > 0, sums[before - 1], 0), ends - before)).view(np.uint64)
+                if parts[start] < 0:
+                    held.append((keys, rows.column(3).flatten().to_numpy()))
+                    if sum(len(k) for k, _ in held[1:]) > 2_000_000:
+                        held = [merged(held)]
+                    continue
+                if tree is None:
+                    tree = grow_from_runs(*merged(held), range(HEAD, DEPTH + 1), known.value) if held else known.value
+                    held = []
+                scores = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)),
+                                                  pa.array(tree.score(keys).astype(np.float32)))
+                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), scores], names=["group", "part", "scores"])
+
+    return (training.unionByName(wanted).repartition("group").sortWithinPartitions("group", "part")
+            .mapInArrow(run, "group int, part long, scores array<float>"))
 
-        def merge(depth):
-            keys = np.concatenate([k for k, _ in held[depth]])
-            counts = np.concatenate([n for _, n in held[depth]])
-            found, place = np.unique(keys, return_inverse=True)
-            held[depth] = [(found, np.bincount(place, counts, minlength=len(found)).astype(np.int64))]
+
+def _counted(docs: DataFrame) -> DataFrame:
+    """How often each word hash (depth -1) and each run of HEAD bytes occurs."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {-1: [], HEAD - 1: []}
 
         def out():
             for depth, parts in held.items():
                 if parts:
-                    merge(depth)
-                    keys, counts = held[depth][0]
+                    keys, counts = merged(parts)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(keys), depth, np.int8)), pa.array(keys), pa.array(counts)],
                         names=["depth", "key", "n"])
@@ -151,7 +262,8 @@ def _counted(docs: DataFrame) -> DataFrame:
         for batch in slices(batches, "text", 4 << 20):
             data, text, words, _ = read_words(batch.column(0))
             held[-1].append(np.unique(words, return_counts=True))
-            held[DEPTH].append(np.unique(runs(data, text).view(np.int64), return_counts=True))
+            short = runs(data, text) & np.uint64((1 << 8 * HEAD) - 1)
+            held[HEAD - 1].append(np.unique(short.view(np.int64), return_counts=True))
             if sum(len(k) for parts in held.values() for k, _ in parts) > 6_000_000:
                 yield from out()
         yield from out()
@@ -165,22 +277,18 @@ def _collected(df: DataFrame, *columns: str) -> list[np.ndarray]:
     return [table.column(c).to_numpy() for c in columns]
 
 
-def fit_tree(counts: DataFrame) -> SuffixTree:
-    """Grow the tree from the stored counts of :func:`_counted`."""
-    full = counts.where(F.col("depth") == DEPTH)
-    size = full.agg(F.sum("n")).first()[0] or 0
-    keys, sums, depths, totals = [], [], [], {}
-    for depth in range(DEPTH + 1):
-        def shortened(bits: int, of: DataFrame = full) -> DataFrame:
-            return of.groupBy(F.col("key").bitwiseAND(F.lit((1 << bits) - 1)).alias("key")).agg(F.sum("n").alias("n"))
-        key, n = _collected(shortened(8 * (depth + 1)).where(F.col("n") >= max(2, FLOOR * size)), "key", "n")
-        keys.append(key), sums.append(n), depths.append(np.full(len(key), depth))
-        above = (full.groupBy(F.shiftright(F.col("key"), 8).bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("key"))
-                 .agg(F.sum("n").alias("n")).where(F.col("n") >= max(2, FLOOR * size)))
-        context, n = _collected(above, "key", "n")
-        order = np.argsort(context)
-        totals[depth] = (context[order].astype(np.uint64), n[order])
-    return grow_tree(np.concatenate(keys).astype(np.uint64), np.concatenate(sums), np.concatenate(depths), totals)
+def _parts(docs: DataFrame) -> DataFrame:
+    """The texts in numbered parts of about 8 MB."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches, "text", 8 << 20)):
+            ends = pa.array([0, len(batch)], pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array([first + number]), *(
+                pa.ListArray.from_arrays(ends, pa.concat_arrays([c])) for c in batch.columns)], names=["part", "ids", "texts"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"part long, ids array<{kind}>, texts array<string>")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -194,7 +302,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     nor returned. Without training text every byte is equally likely.
     """
     counts = stored(_counted(training), "language-counts")
-    tree = fit_tree(counts)
+    short, often = _collected(counts.where(F.col("depth") == HEAD - 1), "key", "n")
+    head = grow_from_runs(short.astype(np.uint64), often, range(HEAD))
+    parts = stored(_parts(docs), "language-parts")
+    answers = _run_scores(_training_runs(training), _wanted_runs(parts), head)
     words = counts.where("depth = -1")
     texts = training.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -202,27 +313,48 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     least = FREQUENT * total
     common, often = _collected(words.where(F.col("n") >= least), "key", "n")
     order = np.argsort(common)
-    model = docs.sparkSession.sparkContext.broadcast((tree, common[order], np.log10(often[order] + 1.0)))
+    model = docs.sparkSession.sparkContext.broadcast((common[order], np.log10(often[order] + 1.0)))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, common, weight = model.value
-        for batch in slices(batches, "text", 4 << 20):
-            data, text, words, owner = read_words(batch.column(1))
-            size = len(batch)
+        common, weight = model.value
+
+        def scored(ids: pa.Array, texts: pa.Array, answers: list[np.ndarray]) -> pa.RecordBatch:
+            data, text, words, owner = read_words(texts)
+            size = len(texts)
             found, place = np.unique(runs(data, text), return_inverse=True)
-            score = np.bincount(text, tree.score(found)[place], minlength=size)
+            scores = np.empty(len(found))
+            scores[dealt(found)[0]] = np.concatenate(answers)
+            score = np.bincount(text, scores[place], minlength=size)
             known, place = _lookup(common, words)
             base = np.bincount(owner[known], weight[place[known]] if known.any() else None, minlength=size)
             rare = words[~known]
             offsets = np.searchsorted(owner[~known], np.arange(size + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.bincount(owner, minlength=size) + 1),
+            return pa.RecordBatch.from_arrays(
+                [ids, pa.array(np.bincount(owner, minlength=size) + 1),
                  pa.array(np.bincount(owner[known], minlength=size)), pa.array(base.astype(float)), pa.array(score),
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(rare))],
                 names=["doc_id", "n_tokens", "n_common", "common_score", "score", "rare"])
 
-    scored = stored(docs.select("doc_id", "text").mapInArrow(
+        ids = texts = None
+        answers = []
+        for batch in batches:
+            for i, group in enumerate(batch.column(1).to_pylist()):
+                if group < 0:
+                    if answers:
+                        yield scored(ids, texts, answers)
+                    # Copies, so that the batch can go.
+                    ids, texts = (pa.concat_arrays([batch.column(c)[i].values, batch.column(c)[i].values[:0]]) for c in (2, 3))
+                    answers = []
+                else:
+                    answers.append(batch.column(4)[i].values.to_numpy())
+        if answers:
+            yield scored(ids, texts, answers)
+
+    # The texts of a part come first, then the scores of its runs by group.
+    together = (parts.withColumn("group", F.lit(-1)).unionByName(answers, allowMissingColumns=True)
+                .repartition("part").sortWithinPartitions("part", "group"))
+    scored = stored(together.select("part", "group", "ids", "texts", "scores").mapInArrow(
         run, f"doc_id {kind}, n_tokens long, n_common long, common_score double, score double, rare array<long>"),
         "language-scores")
     rare = (scored.select("doc_id", F.explode("rare").alias("word"))

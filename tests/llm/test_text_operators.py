@@ -161,6 +161,15 @@ def test_language_scores_match_word_counts_and_beat_chance(docs, rows):
         assert row.score < 0
 
 
+def test_rare_contexts_stay_known_in_a_large_corpus(spark):
+    # Made-up texts: twelve of them hold the only words with q, in 30 MB of others.
+    common = spark.range(3000).selectExpr("id AS doc_id", "repeat(concat('some plain words ', id % 7, ' '), 530) AS text")
+    rare = spark.range(3000, 3012).selectExpr("id AS doc_id", "'qzxvkj' AS text")
+    asked = spark.createDataFrame([(1, "qzxvkj"), (2, "qxzkvj")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in suffix_tree.score_texts(asked, common.union(rare)).collect()}
+    assert found[1] > -8 > -15 > found[2]
+
+
 def test_next_bytes_of_a_state_sum_to_one():
     data = np.frombuffer(b"the cat the dog the end \n" * 400, np.uint8)
     found, n = np.unique(suffix_tree.runs(data, np.arange(len(data)) // 25), return_counts=True)
