@@ -2,8 +2,9 @@
 
 A byte-pair model joins neighbouring symbols, best-ranked pair first. Here each
 candidate merge taken from the agenda is skipped with a set probability,
-decided by a keyed hash, so that one text gets varied segmentations which all
-decode to the same text. The same key always gives the same segmentation.
+decided by a hash of the text's key and the place in it, so that every occurrence
+of a word is cut by its own draw and all decode to the same text. The same key
+always gives the same segmentation.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import heapq
 import os
 import re
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reclift.llm.hashing import mix
 from reclift.llm.tables import slices
 
 #: Merges never cross a line break or the space before a word, nor, where no
@@ -29,6 +30,10 @@ CROSSING = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
 MODEL_FILE = "piece_bpe_32k.model"
 CACHED_UNITS = 1_000_000
 LONGEST_SIDE_BY_SIDE = 48
+#: Occurrences among these from which on it pays to remember a unit.
+OFTEN = 6
+#: Occurrences of units whose draws are made at once.
+DRAWN_AT_ONCE = 200_000
 _NEVER = 1 << 40
 _MASK = (1 << 64) - 1
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9)
@@ -42,11 +47,10 @@ def default_model() -> str:
 class PieceCodec:
     """Encoder and decoder over the pieces of a byte-pair SentencePiece model.
 
-    ``dropout`` is the share of candidate merges skipped; ``variants`` is how
-    many segmentations a unit can take within one run.
+    ``dropout`` is the share of candidate merges skipped.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0, variants: int = 4):
+    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 0):
         import sentencepiece
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         count = processor.get_piece_size()
@@ -76,24 +80,25 @@ class PieceCodec:
         self.unit = UNIT if any(map(CROSSING.search, self.pieces)) else FINER_UNIT
         self.skip_below = int(dropout * 2 ** 32)
         self.seed = seed
-        self.variants = variants if dropout > 0 else 1
-        self.known: list[dict[str, bytes]] = [{} for _ in range(self.variants)]
+        #: unit -> its piece ids if no merge is skipped, and starts and ends of the merges tried for that
+        self.known: dict[str, tuple[bytes, list[int], list[int]]] = {}
 
-    def segment(self, unit: str, variant: int = 0) -> list[int]:
+    def segment(self, unit: str, draw: int = 0, tried: list[tuple[int, int]] | None = None) -> list[int]:
         """Piece ids of one unit: agenda of merges, best rank and then leftmost first.
 
         Used for units too long to be merged side by side in :meth:`segment_all`,
-        which gives the same result.
+        which gives the same result. With a list for the merges ``tried``, none is skipped.
         """
         symbols = [self.char_id(c) for c in unit]
         n = len(symbols)
         ends, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        key = self.unit_key(unit, variant)
         agenda: list[tuple[int, int, int, int, int]] = []
 
         def offer(left: int, right: int) -> None:
             found = self.merges.get((symbols[left] << 32) + symbols[right])
-            if found and not self.skips(key, left, ends[right]):
+            if found and tried is not None:
+                tried.append((left, ends[right]))
+            if found and (tried is not None or not self.skips(draw, left, ends[right])):
                 heapq.heappush(agenda, (found[0], left, right, ends[right], found[1]))
 
         for i in range(n - 1):
@@ -111,9 +116,11 @@ class PieceCodec:
                 offer(before[left], left)
         return self.finish([s for s in symbols if s >= 0])
 
-    def segment_all(self, units: list[str], variant: int = 0) -> list[bytes]:
+    def segment_all(self, units: list[str], draws: int | np.ndarray = 0) -> list[bytes]:
         """Piece ids of many short units as int32 bytes, all merged side by side.
 
+        ``draws`` decides which merges are skipped, for all units or for each.
+
         Every round takes the best candidate off each unit's agenda. ``starts``,
         ``ids`` and ``rank`` describe the symbols left; a symbol's rank is that
         of its merge with the next one.
@@ -122,7 +129,7 @@ class PieceCodec:
             return []
         text = "".join(units)
         sizes = np.array([len(u) for u in units])
-        keys = np.array([self.unit_key(u, variant) for u in units], np.uint64)
+        keys = np.broadcast_to(np.asarray(draws, np.uint64), len(units))
         unit = np.repeat(np.arange(len(units)), sizes)
         origin = np.cumsum(sizes) - sizes
         starts = np.arange(len(text)) - origin[unit]
@@ -190,8 +197,14 @@ class PieceCodec:
                 out.extend(self.byte_ids[b] for b in chr(i - len(self.content)).encode("utf-8", "surrogatepass"))
         return out
 
-    def unit_key(self, unit: str, variant: int) -> int:
-        return zlib.crc32(unit.encode("utf-8", "surrogatepass"), self.seed * 1_000_003 + variant & 0xFFFFFFFF)
+    def plain(self, unit: str) -> tuple[bytes, list[int], list[int]]:
+        """What ``known`` holds of a unit."""
+        found = self.known.get(unit)
+        if found is None:
+            tried: list[tuple[int, int]] = []
+            ids = np.array(self.segment(unit, tried=tried), np.int32).tobytes()
+            found = self.known[unit] = (ids, [i for i, _ in tried], [j for _, j in tried])
+        return found
 
     def skips(self, key, start, end):
         """Whether the merge that would span start to end is dropped; numbers or uint64 arrays."""
@@ -204,37 +217,49 @@ class PieceCodec:
         return ((mixed ^ mixed >> 29) * _MIX[2] & _MASK) >> 32 < self.skip_below
 
     def encode_all(self, texts: list[str | None], keys: list[int]) -> list[np.ndarray]:
-        """Piece ids of each text; its key (such as its id) varies the segmentation.
+        """Piece ids of each text; its key (such as a hash of its id) varies the segmentation.
 
-        The segmentations of short units are remembered, because words repeat.
+        Remembered is how frequent units are cut where the draw skips nothing that matters.
         """
-        variants, known = self.variants, self.known
-        if sum(map(len, known)) > CACHED_UNITS:
-            for seen in known:
-                seen.clear()
+        if len(self.known) > CACHED_UNITS:
+            self.known.clear()
         split = [self.unit.findall(" " + text) if text else [] for text in texts]
-        for variant in range(variants):
-            seen = known[variant]
-            new = set()
-            for units, key in zip(split, keys):
-                new.update(units[(variant - key) % variants::variants])
-            new = [u for u in new if u not in seen]
-            short = [u for u in new if len(u) <= LONGEST_SIDE_BY_SIDE]
-            seen.update(zip(short, self.segment_all(short, variant)))
-            for unit in new:
-                if len(unit) > LONGEST_SIDE_BY_SIDE:
-                    seen[unit] = np.array(self.segment(unit, variant), np.int32).tobytes()
-        out = []
-        for units, key in zip(split, keys):
-            parts = [b""] * len(units)
-            for variant in range(variants):
-                start = (variant - key) % variants
-                seen = known[variant]
-                parts[start::variants] = [seen[u] for u in units[start::variants]]
-            out.append(np.frombuffer(b"".join(parts), np.int32))
-        for seen in known:
-            for unit in [u for u in seen if len(u) > LONGEST_SIDE_BY_SIDE]:
-                del seen[unit]
+        sizes = np.array([len(units) for units in split], np.int64)
+        units = [u for own in split for u in own]
+        position = np.arange(len(units)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        base = mix(np.array([k & _MASK for k in keys], np.uint64) + np.uint64(self.seed * _MIX[0] & _MASK))
+        draws = mix(np.repeat(base, sizes) + position.astype(np.uint64))
+        parts: list[bytes] = []
+        for start in range(0, len(units), DRAWN_AT_ONCE):
+            parts += self._cut(units[start:start + DRAWN_AT_ONCE], draws[start:start + DRAWN_AT_ONCE])
+        ends = np.cumsum(sizes).tolist()
+        return [np.frombuffer(b"".join(parts[i:j]), np.int32) for i, j in zip([0, *ends], ends)]
+
+    def _cut(self, units: list[str], draws: np.ndarray) -> list[bytes]:
+        """Piece ids of each unit under its own draw."""
+        place: dict[str, int] = {}
+        own = np.array([place.setdefault(u, len(place)) for u in units])
+        often = (np.bincount(own, minlength=len(place)) >= OFTEN).tolist()
+        plain = [self.plain(u) if (many or u in self.known) and len(u) <= LONGEST_SIDE_BY_SIDE else (b"", [], [])
+                 for u, many in zip(place, often)]
+        out = [plain[i][0] for i in own.tolist()]
+        differs = np.array([not ids for ids, _, _ in plain], bool)[own]
+        if self.skip_below:
+            sizes = np.array([len(starts) for _, starts, _ in plain], np.int64)
+            starts = np.array([i for _, starts, _ in plain for i in starts], np.uint64)
+            ends = np.array([j for _, _, ends in plain for j in ends], np.uint64)
+            count = sizes[own]
+            row = np.repeat(np.arange(len(units)), count)
+            at = np.arange(len(row)) + np.repeat((np.cumsum(sizes) - sizes)[own] - np.cumsum(count) + count, count)
+            differs[row[self.skips(draws[row], starts[at], ends[at])]] = True
+        short = []
+        for i in np.flatnonzero(differs).tolist():
+            if len(units[i]) <= LONGEST_SIDE_BY_SIDE:
+                short.append(i)
+            else:
+                out[i] = np.array(self.segment(units[i], int(draws[i])), np.int32).tobytes()
+        for i, ids in zip(short, self.segment_all([units[i] for i in short], draws[short])):
+            out[i] = ids
         return out
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -244,7 +269,7 @@ class PieceCodec:
 
 
 def encode_documents(docs: DataFrame, model_path: str, *, dropout: float = 0.1,
-                     seed: int = 0, variants: int = 4) -> DataFrame:
+                     seed: int = 0) -> DataFrame:
     """One row (doc_id, token_ids, n_tokens) per row of ``docs`` (doc_id, text).
 
     Null and empty texts have no tokens. Repeated rows are encoded each, the
@@ -255,7 +280,7 @@ def encode_documents(docs: DataFrame, model_path: str, *, dropout: float = 0.1,
         model = file.read()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model, dropout, seed, variants)
+        codec = PieceCodec(model, dropout, seed)
         for batch in slices(batches, "text", 4 << 20):
             keys = batch.column(2).to_pylist()
             rows = codec.encode_all(batch.column(1).to_pylist(), keys)
@@ -266,8 +291,7 @@ def encode_documents(docs: DataFrame, model_path: str, *, dropout: float = 0.1,
                                              names=["doc_id", "token_ids", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    keyed = docs.select("doc_id", "text", F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
-                                                  .cast("binary")).alias("key"))
+    keyed = docs.select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("string")).alias("key"))
     return keyed.mapInArrow(run, f"doc_id {kind}, token_ids array<int>, n_tokens int")
 
 
