@@ -57,8 +57,9 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as piece ids with merge dropout."""
-    return tokens.encode_documents(read(spark, data_dir, "documents"), tokens.default_model())
+    """Every document as piece ids with merge dropout, and the digest of what they decode to."""
+    model = tokens.default_model()
+    return tokens.with_decoded_digest(tokens.encode_documents(read(spark, data_dir, "documents"), model), model)
 
 
 def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ always gives the same segmentation.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
 import re
@@ -314,3 +315,21 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "token_ids").mapInArrow(run, f"doc_id {kind}, text string")
+
+
+def with_decoded_digest(encoded: DataFrame, model_path: str) -> DataFrame:
+    """``encoded`` (doc_id, token_ids, n_tokens) with text_sha256, the SHA-256 of the text its tokens decode to."""
+    with open(model_path, "rb") as file:
+        model = file.read()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = PieceCodec(model, 0.0)
+        for batch in batches:
+            digests = [hashlib.sha256(codec.decode(ids.values.to_numpy().tolist() if ids.is_valid else ())
+                                      .encode("utf-8", "surrogatepass")).hexdigest() for ids in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())],
+                                             names=["doc_id", "token_ids", "n_tokens", "text_sha256"])
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "token_ids", "n_tokens").mapInArrow(
+        run, f"doc_id {kind}, token_ids array<int>, n_tokens int, text_sha256 string")
