@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclift.llm import exact, lattice, mixing, near, pages, substrings, suffix_tree, tokens, toxicity
-from reclift.llm.tables import fold, read
+from reclift.llm import exact, lattice, manifest, mixing, near, pages, substrings, suffix_tree, tokens, toxicity
+from reclift.llm.tables import fold, lower_ascii, read
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +69,11 @@ def score_document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = suffix_tree.score_texts(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def prove_tampering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle digests of every document, and the root that a lower-cased copy of every fifth one folds to."""
+    tampered = fold(F.col("doc_id"), 5) == 0
+    rows = manifest.build_manifest(read(spark, data_dir, "documents"), tampered, {"text": lower_ascii(F.col("text"))})
+    return rows.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
+                       (F.col("folded_root") == F.col("root")).alias("verified"))
