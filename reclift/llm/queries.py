@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclift.llm import exact, lattice, manifest, mixing, near, pages, substrings, suffix_tree, tokens, toxicity
+from reclift.llm import exact, lattice, licenses, manifest, mixing, near, pages, substrings, suffix_tree, tokens, toxicity
 from reclift.llm.tables import fold, lower_ascii, read
 
 
@@ -77,3 +77,19 @@ def prove_tampering(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = manifest.build_manifest(read(spark, data_dir, "documents"), tampered, {"text": lower_ascii(F.col("text"))})
     return rows.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root",
                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or grants.
+
+    ``score`` says how firmly: 1 where the wording of a notice or licence puts the
+    text under it, 0.5 where a licence is only named, 0 without any.
+    """
+    found = licenses.find_licenses(read(spark, data_dir, "documents"))
+    named = F.filter("matches", lambda m: ~m["granted"])
+    places = F.transform(named, lambda m: m["first_word"])
+    score = F.when(F.exists("matches", lambda m: m["granted"]), 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0)
+    return found.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+                        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+                        licenses.joined_labels(named).alias("base_labels"),
+                        licenses.joined_labels(F.col("matches")).alias("labels"), score.alias("score"))
