@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reclift.llm import exact, lattice, licenses, manifest, mixing, near, pages, substrings, suffix_tree, tokens, toxicity
+from reclift.llm import alignment, exact, lattice, licenses, manifest, mixing, near, pages, substrings, suffix_tree, tokens, toxicity
 from reclift.llm.tables import fold, lower_ascii, read
 
 
@@ -93,3 +93,10 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
                         licenses.joined_labels(named).alias("base_labels"),
                         licenses.joined_labels(F.col("matches")).alias("labels"), score.alias("score"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of the two default tokenizers correspond in every document."""
+    rows = alignment.align_documents(read(spark, data_dir, "documents"), *alignment.default_models())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return rows.withColumn("groups_sha256", digest).drop("groups")
