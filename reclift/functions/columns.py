@@ -96,6 +96,9 @@ def release_year(title: str = "title") -> Column:
 
 
 NO_GENRES = "(no genres listed)"
+#: The catalogue's genres.
+GENRES = ("Action", "Adventure", "Animation", "Children's", "Comedy", "Crime", "Documentary", "Drama", "Fantasy",
+          "Film-Noir", "Horror", "Musical", "Mystery", "Romance", "Sci-Fi", "Thriller", "War", "Western")
 
 
 def genre_list(genres: str = "genres") -> Column:
