@@ -1,7 +1,8 @@
 """Vector search over latent factors: exact top-k by inner product or distance.
 
-Scoring every query against every item is the definition of exact search, but
-the pairs are never materialised as rows. Queries are hashed into query blocks
+Catalogues small enough to travel are searched by inner product where the queries
+are (see :mod:`reclift.operators.inner_product`). Otherwise every query is scored
+against every item, but the pairs are never materialised as rows. Queries are hashed into query blocks
 and items into item blocks; each (query block, item block) pair is one
 cogroup whose two sides become dense matrices in an Arrow-fed pandas task.
 The task multiplies them in chunks, keeps only each query's best ``k`` (ties
@@ -20,8 +21,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reclift.operators.inner_product import packed_items, search_packed
+
 QUERY_BLOCK = 2048
-ITEM_BLOCK = 8192
+#: Bytes of item vectors in a block.
+ITEM_BLOCK_BYTES = 16 << 20
 _CHUNK_CELLS = 4_000_000
 
 RESULT_SCHEMA = "part long, qid long, iid long, score double, rank int"
@@ -97,9 +101,17 @@ def _block_scorer(k: int, metric: str, exclude_self: bool, has_exclude: bool):
     return score_block
 
 
+def _with_excluded(queries: DataFrame, exclude: DataFrame | None) -> DataFrame:
+    q = queries.where("features is not null").select(
+        F.col("id").alias("qid"), F.col("features").cast("array<double>").alias("features"))
+    if exclude is None:
+        return q
+    return q.join(exclude.groupBy("qid").agg(F.collect_list("iid").alias("excl")), "qid", "left")
+
+
 def top_k_by_score(queries: DataFrame, items: DataFrame, k: int = 100, metric: str = "dot",
                    exclude: DataFrame | None = None, exclude_self: bool = False,
-                   query_block: int = QUERY_BLOCK, item_block: int = ITEM_BLOCK,
+                   query_block: int = QUERY_BLOCK, item_block: int | None = None,
                    part: str | None = None) -> DataFrame:
     """Exact top ``k`` items per query.
 
@@ -113,7 +125,18 @@ def top_k_by_score(queries: DataFrame, items: DataFrame, k: int = 100, metric: s
     With ``part``, both sides carry that integer column and a query is scored
     only against items of the same part (for bucketed candidate search); the
     result then keeps ``part`` and ranks within each (part, query).
+
+    Inner products with a catalogue small enough to travel are found by
+    :mod:`reclift.operators.inner_product`; ``item_block`` (by default as many
+    items as fit in ``ITEM_BLOCK_BYTES``) asks for blocks of items at any size.
     """
+    if metric == "dot" and part is None and item_block is None and not exclude_self:
+        packed = packed_items(items)
+        if packed is not None:
+            return search_packed(_with_excluded(queries, exclude), packed, k)
+    if item_block is None:
+        dim = items.agg(F.max(F.size("features"))).first()[0] or 1
+        item_block = max(1, ITEM_BLOCK_BYTES // (8 * dim))
     if part:
         # blocks are formed inside each part, so size them by the largest part
         n_q = queries.groupBy(part).count().agg(F.max("count")).first()[0] or 0
