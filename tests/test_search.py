@@ -6,6 +6,7 @@ from reclift.operators import clusters as C
 from reclift.operators import search as S
 from reclift.operators.vectors import top_k_by_score
 from reclift.plans import search as PS
+from reclift.plans.factor_analysis import item_neighbors
 from reclift.plans.factor_models import exact_inner_product_top_k
 
 
@@ -154,3 +155,32 @@ def test_saved_index_round_trip(spark, sf001, tmp_path):
     a = S.hash_search(users, items, idx, 20).collect()
     b = S.hash_search(users, items, back, 20).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_neighbours_without_all_pairs(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(12)
+    vectors = rng.normal(size=(4000, 8)) * rng.lognormal(sigma=0.3, size=(4000, 1))
+    vectors[:5] = vectors[7]                                                   # equal items are neighbours at distance 0
+    items = _vectors(spark, enumerate(vectors))
+    index = C.build_cluster_index(items, items, str(tmp_path / "near"), k=30, recall=0.97, near=True)
+    assert C.load_cluster_index(spark, str(tmp_path / "near")).near
+    found = C.cluster_search(items, index, 30).toPandas().sort_values(["qid", "rank"])
+    assert len(found) == 4000 * 30 and not (found.qid == found.iid).any() and not found.duplicated(["qid", "iid"]).any()
+    exact = top_k_by_score(items, items, 30, "euclidean", exclude_self=True).toPandas().sort_values(["qid", "rank"])
+    last = exact.groupby("qid").score.max()
+    assert (found.score <= found.qid.map(last) * (1 + 1e-6)).mean() >= 0.95
+    assert np.allclose(found.score, np.linalg.norm(vectors[found.qid] - vectors[found.iid], axis=1), atol=1e-12)
+    assert C.candidate_counts(items, index).toPandas().n_candidates.mean() < 2000
+    monkeypatch.setattr(C, "SHARE_BYTES", 50_000)                                # the same from several shares
+    again = C.cluster_search(items, index, 30).toPandas().sort_values(["qid", "rank"])
+    assert np.allclose(again.score, found.score) and (again["rank"].to_numpy() == found["rank"].to_numpy()).all()
+
+
+def test_neighbour_and_bucket_jobs(spark, sf001):
+    near, exact = PS.approximate_item_neighbors(spark, sf001).toPandas(), item_neighbors(spark, sf001).toPandas()
+    assert len(near) == len(exact) and near.groupby("id")["rank"].max().eq(exact.groupby("id")["rank"].max()).all()
+    assert (near.distance <= near.id.map(exact.groupby("id").distance.max()) * (1 + 1e-6)).mean() >= 0.95
+    effort = PS.neighbor_search_effort(spark, sf001).first()
+    assert 0 < effort.n_compared <= effort.n_pairs
+    lists = PS.cluster_bucket_search(spark, sf001).toPandas()
+    assert (lists.groupby("user_id")["rank"].max() == np.minimum(100, lists.groupby("user_id").n_scored.first())).all()
