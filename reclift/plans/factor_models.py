@@ -12,7 +12,7 @@ from reclift.operators.split import heldout_pairs
 from reclift.operators.vectors import top_k_by_score
 from reclift.plans.baseline import baseline_per_user
 from reclift.plans.common import TEMPORAL_SPLIT_CTE, labelled
-from reclift.session import fresh_dir
+from reclift.session import fresh_dir, stored
 from reclift.sources.sinks import write_csv_rows
 from reclift.sources.tables import read_csv_typed, read_factors, read_table
 
@@ -288,3 +288,46 @@ def worst_served_users(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("split", "user_id", F.coalesce("n_train", F.lit(0)).alias("n_train"), "n_truth",
                     "baseline_ap_at_100", "factor_ap_at_100",
                     (F.col("factor_ap_at_100") - F.col("baseline_ap_at_100")).alias("factor_minus_baseline")))
+
+
+def movie_error_profile(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Per movie: how often the saved factors recommend it, how often held-out users
+    watched it, how often both meet, and how far its predicted ratings are off."""
+    lab, (users, items) = labelled(spark, data_dir), _factors(spark, data_dir)
+    known = users.select(F.col("id").alias("user_id"))
+    truth = stored(heldout_pairs(lab).select("user_id", "movie_id").distinct().join(known, "user_id", "left_semi"), "truth")
+    judged = users.join(truth.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    listed = factor_top_k(judged, items, k).select("user_id", "movie_id", F.lit(1).alias("listed"))
+    # one row per user and movie on either side, then one small row per movie
+    per_movie = (listed.join(truth.withColumn("wanted", F.lit(1)), ["user_id", "movie_id"], "full").groupBy("movie_id")
+                 .agg(F.count("listed").alias("n_listed"), F.count("wanted").alias("n_truth"),
+                      F.count(F.col("listed") + F.col("wanted")).alias("n_hits")))
+    error = F.col("prediction") - F.col("rating")
+    scored = predict_from_factors(spark, data_dir).groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.avg(error).alias("mean_error"), F.sqrt(F.avg(error * error)).alias("rmse"))
+    trained = lab.where("split = 'train'").groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_train"))
+    movies = items.select(F.col("id").alias("movie_id")).union(truth.select("movie_id")).distinct()
+    for table in (read_table(spark, data_dir, "movies").select("movie_id", "title"), trained, per_movie, scored):
+        movies = movies.join(table, "movie_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_train", "n_listed", "n_truth", "n_hits", "n_scored")]
+    return movies.select("movie_id", "title", *counts, "mean_error", "rmse")
+
+
+MOVIE_ERROR_PROFILE_SQL = "WITH " + TEMPORAL_SPLIT_CTE + "," + _TOPK_CTE.format(users="user_factors") + """,
+truth AS (SELECT DISTINCT user_id, movie_id FROM labelled
+          WHERE split <> 'train' AND user_id IN (SELECT id FROM user_factors)),
+lists AS (SELECT user_id, movie_id FROM topk WHERE user_id IN (SELECT user_id FROM truth)),
+pred AS (
+  SELECT l.movie_id, list_dot_product(u.features::DOUBLE[], i.features::DOUBLE[]) - l.rating AS error
+  FROM labelled l JOIN user_factors u ON u.id = l.user_id JOIN item_factors i ON i.id = l.movie_id
+  WHERE l.split <> 'train'),
+wanted AS (SELECT id AS movie_id FROM item_factors UNION SELECT movie_id FROM truth)
+SELECT w.movie_id, m.title,
+       (SELECT count(*) FROM labelled l WHERE l.split = 'train' AND l.movie_id = w.movie_id) AS n_train,
+       (SELECT count(*) FROM lists l WHERE l.movie_id = w.movie_id) AS n_listed,
+       (SELECT count(*) FROM truth t WHERE t.movie_id = w.movie_id) AS n_truth,
+       (SELECT count(*) FROM truth t JOIN lists l USING (user_id, movie_id) WHERE t.movie_id = w.movie_id) AS n_hits,
+       (SELECT count(*) FROM pred p WHERE p.movie_id = w.movie_id) AS n_scored,
+       (SELECT avg(error) FROM pred p WHERE p.movie_id = w.movie_id) AS mean_error,
+       (SELECT sqrt(avg(error * error)) FROM pred p WHERE p.movie_id = w.movie_id) AS rmse
+FROM wanted w LEFT JOIN movies m USING (movie_id)"""
