@@ -1,32 +1,23 @@
 """Streaming ingest of rating events.
 
-``run_ratings_upsert`` keeps each (user, movie)'s current rating: a streaming
-``max`` of the packed ``(ts, rating)`` version key per pair held in the state store, so a late row
-with an older ``ts`` never wins and a newer one always does. Each micro-batch
-writes the changed pairs to its own folder (``batch=<id>``, overwritten if the
-batch is replayed), so a restart from the checkpoint neither loses nor
-double-applies rows. Readers take the latest value per pair across batches.
-
-``run_movie_popularity`` maintains per-movie counts and sums over current
-ratings only: a per-pair state (``applyInPandasWithState``) turns every
-change of a pair's current rating into a delta (+1 row, or the rating
-difference for a re-rating), and each batch's deltas are summed per movie.
+``run_ratings_upsert`` merges every micro-batch into a table of each user's current
+rating per movie (see :mod:`reclift.streaming.merged`), so a late row with an older
+``ts`` never wins and a newer one always does. ``run_movie_popularity`` keeps such a
+table too, and compares each batch with it: a pair's first rating adds one row to its
+movie's totals, a newer one only the difference. Both survive a restart: a batch that
+is run again finds the same earlier state and overwrites its own folders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reclift.functions.columns import (event_time, quarantine_reason, rating_is_valid,
                                        version_key, version_rating, version_ts)
 from reclift.sources.tables import RATINGS_SCHEMA
-from reclift.streaming.sources import batch_folder_writer, file_stream
+from reclift.streaming.merged import MergedRatings
+from reclift.streaming.sources import file_stream
 
 
 def rating_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,12 +29,9 @@ def run_ratings_upsert(spark: SparkSession, source: str, table_dir: str, quarant
                        available_now: bool = True):
     """Start the upsert and quarantine streams; returns both queries."""
     events = rating_stream(spark, source, max_files_per_trigger)
-    current = (events.where(rating_is_valid())
-               .groupBy("user_id", "movie_id")
-               .agg(F.max(version_key()).alias("_key"))
-               .select("user_id", "movie_id", version_ts(F.col("_key")).alias("ts"),
-                       version_rating(F.col("_key")).alias("rating")))
-    upsert = current.writeStream.outputMode("update").foreachBatch(batch_folder_writer(table_dir))
+    table = MergedRatings(table_dir)
+    upsert = events.where(rating_is_valid()).writeStream.foreachBatch(
+        lambda batch, batch_id: table.merge(latest_per_pair(batch), batch_id))
     rejected = (events.select("user_id", "movie_id", "rating", "ts", quarantine_reason().alias("reason"))
                 .where(F.col("reason").isNotNull()))
     quarantine = rejected.writeStream.format("parquet").option("path", quarantine_dir)
@@ -55,59 +43,45 @@ def run_ratings_upsert(spark: SparkSession, source: str, table_dir: str, quarant
     return queries
 
 
+def latest_per_pair(rows: DataFrame) -> DataFrame:
+    """``user_id, movie_id, version``: the newest rating of each pair, packed as one number."""
+    return rows.groupBy("user_id", "movie_id").agg(F.max(version_key()).alias("version"))
+
+
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted table: latest (ts, rating) per pair across all batches."""
-    raw = spark.read.schema("user_id long, movie_id long, ts long, rating double").parquet(table_dir)
-    best = raw.groupBy("user_id", "movie_id").agg(F.max(version_key()).alias("_key"))
-    ts = version_ts(F.col("_key"))
-    return best.select("user_id", "movie_id", version_rating(F.col("_key")).alias("rating"),
-                       ts.alias("ts"), event_time(ts).alias("rated_at"))
+    """The upserted table: one row per user and movie."""
+    version = F.col("version")
+    return MergedRatings(table_dir).read(spark).select(
+        "user_id", "movie_id", version_rating(version).alias("rating"), version_ts(version).alias("ts"),
+        event_time(version_ts(version)).alias("rated_at"))
 
 
 DELTA_SCHEMA = "movie_id long, d_rows long, d_sum double"
-STATE_SCHEMA = "ts long, rating double"
-
-
-def _pair_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    for pdf in batches:
-        ts = pdf["ts"].to_numpy()
-        rating = pdf["rating"].to_numpy()
-        i = int(np.lexsort((rating, ts))[-1])
-        cand = (int(ts[i]), float(rating[i]))
-        if best is None or cand > best:
-            best = cand
-    old = state.get if state.exists else None
-    if best is None or (old is not None and (int(old[0]), float(old[1])) >= best):
-        return
-    state.update(best)
-    if old is None:
-        yield pd.DataFrame({"movie_id": [int(key[1])], "d_rows": [1], "d_sum": [best[1]]})
-    else:
-        yield pd.DataFrame({"movie_id": [int(key[1])], "d_rows": [0], "d_sum": [best[1] - float(old[1])]})
 
 
 def run_movie_popularity(spark: SparkSession, source: str, delta_dir: str, checkpoint_dir: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True):
-    events = rating_stream(spark, source, max_files_per_trigger).where(rating_is_valid())
-    deltas = (events.select("user_id", "movie_id", "ts", "rating")
-              .groupBy("user_id", "movie_id")
-              .applyInPandasWithState(_pair_deltas, DELTA_SCHEMA, STATE_SCHEMA, "update",
-                                      GroupStateTimeout.NoTimeout))
-
-    def per_movie(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("movie_id").agg(F.sum("d_rows").alias("d_rows"),
-                                             F.sum("d_sum").alias("d_sum"))
-
-    w = (deltas.writeStream.outputMode("update")
-         .foreachBatch(batch_folder_writer(delta_dir, per_movie))
+    """Start the stream that adds up counts and sums of current ratings per movie."""
+    table = MergedRatings(f"{delta_dir}/pairs")
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        new = latest_per_pair(batch).persist()
+        before = table.before(batch.sparkSession, batch_id).withColumnRenamed("version", "old")
+        changed = new.join(before, ["user_id", "movie_id"], "left").where("old is null or version > old")
+        gained = version_rating(F.col("version")) - F.coalesce(version_rating(F.col("old")), F.lit(0.0))
+        (changed.groupBy("movie_id").agg(F.count_if(F.col("old").isNull()).alias("d_rows"), F.sum(gained).alias("d_sum"))
+         .write.mode("overwrite").parquet(f"{delta_dir}/totals/batch={batch_id}"))
+        table.merge(new, batch_id)
+        new.unpersist()
+
+    w = (rating_stream(spark, source, max_files_per_trigger).where(rating_is_valid()).writeStream.foreachBatch(add_up)
          .option("checkpointLocation", f"{checkpoint_dir}/popularity"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
 def read_movie_popularity(spark: SparkSession, delta_dir: str) -> DataFrame:
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(delta_dir)
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(f"{delta_dir}/totals")
     return (deltas.groupBy("movie_id").agg(F.sum("d_rows").alias("n_ratings"),
                                            F.sum("d_sum").alias("rating_sum"))
             .where(F.col("n_ratings") > 0)

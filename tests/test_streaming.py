@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from reclift.plans import streams as PS
 from reclift.plans.splits import ingest_ratings
 from reclift.streaming import ratings as R
+from reclift.streaming.merged import MergedRatings, runs_of
 from tests.oracle import assert_same
 
 
@@ -48,3 +49,18 @@ def test_restart_with_late_files_neither_loses_nor_doubles(spark, sf0001):
     assert spark.read.parquet(f"{work}/q").count() == \
         raw.where("rating is null or ts is null or rating < 0.5 or rating > 5 or rating * 2 <> floor(rating * 2) "
                   "or ts < 0 or ts >= 10000000000").count()
+
+
+def test_batches_are_merged_and_may_run_again(spark, tmp_path):
+    assert runs_of(0) == [] and runs_of(7) == [(6, 6), (4, 5), (0, 3)] and runs_of(8) == [(0, 7)]
+    table, want = MergedRatings(str(tmp_path)), {}
+    for batch in range(6):
+        rows = [(user, movie, (user * 7 + movie * 3 + batch * 5) % 11) for user in range(3) for movie in range(batch, batch + 2)]
+        df = spark.createDataFrame(rows, "user_id long, movie_id long, version long")
+        assert {(u, m): v for u, m, v in table.before(spark, batch).collect()} == want
+        for _ in range(2 if batch in (2, 3) else 1):                             # as after a failure
+            table.merge(df, batch)
+        for user, movie, version in rows:
+            want[user, movie] = max(version, want.get((user, movie), version))
+    assert {(u, m): v for u, m, v in table.read(spark).collect()} == want
+    assert table.n_batches(spark) == 6 and len(table.runs(spark)) == 2
