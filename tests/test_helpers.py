@@ -1,10 +1,11 @@
 from pyspark.sql import functions as F
 
-from reclift.operators.als import fit_als, predict_ratings, recommended_items
+from reclift.functions.columns import hit_flags
+from reclift.operators.als import fit_als, predict_ratings, recommended_items, solver_blocks
 from reclift.operators.metrics import collect_ranked
 from reclift.operators.profile import null_rows
 from reclift.operators.vectors import pack_columns, vector_columns
-from reclift.sources.tables import register_views
+from reclift.sources.tables import read_csv_inferred, register_views
 
 
 def test_register_views_and_null_rows(spark, odd_dir):
@@ -39,3 +40,19 @@ def test_model_predictions_drop_unknown_pairs(spark):
     assert [(r["user_id"], r["movie_id"]) for r in got] == [(1, 1)]
     recs = recommended_items(fit.model.recommendForAllUsers(3))
     assert recs.where(F.size("items") != 3).count() == 0
+
+
+def test_hit_flags_follow_the_list(spark):
+    df = spark.createDataFrame([([3, 1, 3, 9], [1, 3]), ([5], []), ([], [1])], "predicted array<int>, truth array<int>")
+    assert [r[0] for r in df.select(hit_flags("predicted", "truth")).collect()] == [[True, True, True, False], [False], []]
+
+
+def test_csv_types_are_inferred(spark, tmp_path):
+    (tmp_path / "movies.csv").write_text('movie_id,title,score\n1,"A ""quoted"" title, The",2.5\n2,Plain,\n')
+    found = read_csv_inferred(spark, str(tmp_path / "movies.csv"))
+    assert [kind for _, kind in found.dtypes] == ["int", "string", "double"]
+    assert [tuple(r) for r in found.orderBy("movie_id").collect()] == [(1, 'A "quoted" title, The', 2.5), (2, "Plain", None)]
+
+
+def test_solver_blocks_fill_whole_waves():
+    assert [solver_blocks(n) for n in (1, 4, 8, 10, 16, 5000)] == [10, 12, 16, 10, 16, 400]
