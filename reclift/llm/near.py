@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reclift.llm.components import components
@@ -28,6 +28,8 @@ ROWS = 8
 MISSED = 1e-6
 #: Largest number of sets compared in one block of a group.
 BLOCK = 1000
+#: Bits that mark wanted documents, and bytes in one of Spark's bitmaps.
+MARKS, BUCKET_BYTES = 1 << 27, 4096
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
 
@@ -272,6 +274,25 @@ def _first_of_key(keyed: DataFrame, kind: str) -> DataFrame:
             .mapInArrow(run, f"a {kind}, b {kind}"))
 
 
+def _mark_of(doc_id: Column) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def _marks(ids: DataFrame) -> np.ndarray:
+    """A table of ``MARKS`` bits, packed, with a bit set for the hash of every id: 16 MB at any size.
+
+    Bits that several ids share only let a document through that is not wanted.
+    """
+    at = _mark_of(F.col("id")) + 1      # Spark numbers bits from 1
+    rows = ids.groupBy(F.bitmap_bucket_number(at).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("bits"))
+    table = np.zeros(MARKS // 8, np.uint8)
+    for row in rows.toLocalIterator():
+        start = (row["bucket"] - 1) * BUCKET_BYTES
+        table[start:start + BUCKET_BYTES] |= np.frombuffer(row["bits"], np.uint8)
+    return table
+
+
 def _verified(docs: DataFrame, groups: DataFrame, kind: str, width: int, percent: int) -> DataFrame:
     """Similar pairs (a, b) that span the components inside each candidate group."""
     sizes = groups.groupBy("component_id").agg(F.count("*").alias("n")).select(
@@ -280,16 +301,23 @@ def _verified(docs: DataFrame, groups: DataFrame, kind: str, width: int, percent
         "id", F.col("component_id").alias("group"), "blocks",
         F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"))
 
+    marked = docs.sparkSession.sparkContext.broadcast(_marks(groups.select("id")))
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = marked.value
         for batch in slices(batches, "text", 4 << 20):
-            hashed, cuts = shingles(batch.column(4), width)
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array(marks[at >> 3] >> (at & 7) & 1 == 1))
+            if not len(batch):
+                continue
+            hashed, cuts = shingles(batch.column(1), width)
             packed = [hashed[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(packed, pa.binary())],
-                                             names=["id", "group", "blocks", "block", "items"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["own_id", "items"])
 
-    members = (docs.select("doc_id", "text").join(placed, docs["doc_id"] == placed["id"])
-               .select("id", "group", "blocks", "block", "text")
-               .mapInArrow(sets, f"id {kind}, group {kind}, blocks int, block int, items binary"))
+    # Only documents in a candidate group are needed; the marks keep nearly all others from being shuffled.
+    own = (docs.where("doc_id is not null").select("doc_id", "text", _mark_of(F.col("doc_id")))
+           .mapInArrow(sets, f"own_id {kind}, items binary"))
+    members = own.join(placed, own["own_id"] == placed["id"]).select("id", "group", "blocks", "block", "items")
     # Block b meets every block: its copies go to the pairs (least, greatest) of b and each other.
     paired = (members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
