@@ -6,8 +6,9 @@ same on every page belongs to the template and goes; nodes that vary are slots
 for content. An article is content even where pages repeat it, as copies and
 standing passages do. Of what is left, a page's text is its article or, where
 none is marked, all of it. Menus, headers, footers, sidebars, notices, adverts,
-forms and comments that vary are left out by their elements and names, but not what they enclose of the main
-text: a body, or an element around an article, is never taken for one of them.
+forms and comments that vary are left out by their elements and the names of
+containers, but not what they enclose of the main text: a body, or an element
+around an article, is never taken for one of them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import functools
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -25,22 +27,30 @@ from pyspark.sql import functions as F
 
 from reclift.llm.tables import slices, stored
 
+#: What follows the name of a tag. A quote opens a value only after an equals sign; like
+#: a tag, one that is never closed runs to the end of the page, so no text is read twice.
+_REST = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|iframe)\b{_REST}(?:>.*?(?:</\1\s*+>|\Z)|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)({_REST})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S | re.I)
+NAMES = re.compile(r"(?:^|[\s\"'])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 
 #: Elements that never hold main text.
-LEFT_OUT = frozenset("head nav footer aside form button select option menu dialog object canvas audio video".split())
+LEFT_OUT = frozenset("head nav footer aside form button select option menu dialog object canvas audio video svg".split())
 #: Words in class, id or role names that mark parts around the main text.
 AROUND = frozenset(
     "ad ads advert adverts advertisement adverting sponsor sponsored promo promotion banner sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs cookie cookies consent gdpr notice alert popup modal overlay newsletter "
     "subscribe signup login comment comments respond replies disqus footer masthead share sharing social related "
     "recommended widget toolbar pagination pager search complementary contentinfo skip".split())
-#: First words of names that tell how a page is laid out (``no-sidebar``), not what an element is.
-LAYOUT = frozenset("no with without has have hide show".split())
+#: Words that may stand beside those in a name (``comment-list``) without giving it another meaning.
+PLAIN = frozenset("area bar block bottom box btn button buttons container content footer form header inner item items left links "
+                  "list main panel post right section site slot top unit wrap wrapper".split())
+#: Elements whose names are judged: those that hold whole parts of a page.
+CONTAINERS = frozenset("div section ul ol dl table article header details figure".split())
+#: Levels of elements that are aligned with the host's template; deeper ones belong to what holds them.
+ALIGNED_LEVELS = 60
 #: Elements that are beside the main text even if they hold articles, such as teasers.
 BESIDE = frozenset("nav aside footer".split())
 INLINE = frozenset(
@@ -63,17 +73,36 @@ class Node:
         return [p for p in self.parts if isinstance(p, Node)]
 
 
-def name_words(attributes: str) -> set[str]:
-    """Words of the class, id and role names in the attributes of a tag."""
-    names = [re.split(r"[\W_]+", name) for m in NAMES.finditer(attributes)
-             for name in (m[1] or m[2] or m[3] or "").lower().split()]
-    return {word for words in names if len(words) == 1 or words[0] not in LAYOUT for word in words}
+def is_around(tag: str, attributes: str) -> bool:
+    """Whether an element is beside the main text by its own kind, its names or because it is hidden.
+
+    A class or role counts if all its words do, so ``social-share`` does and
+    ``related-work`` does not. Ids are often made from headings, so only those of
+    one word count, and only on plain ``div`` elements.
+    """
+    if tag in LEFT_OUT or HIDDEN.search(attributes):
+        return True
+    if tag not in CONTAINERS:
+        return False
+    for kind, *values in NAMES.findall(attributes):
+        for name in "".join(values).lower().split():
+            words = [w for w in re.split(r"[\W_]+|\d+", name) if w]
+            if kind.lower() == "id" and (tag != "div" or len(words) != 1):
+                continue
+            if not AROUND.isdisjoint(words) and all(w in AROUND or w in PLAIN for w in words):
+                return True
+    return False
 
 
 def parse(page: str) -> Node:
     """DOM tree of a page; unclosed and stray tags are tolerated."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, at, opened = [root], 0, Counter()
+
+    def close(depth: int) -> None:
+        opened.subtract(n.tag for n in stack[depth:])
+        del stack[depth:]
+
     for match in TOKEN.finditer(page):
         if match.start() > at:
             stack[-1].parts.append(page[at:match.start()])
@@ -83,32 +112,32 @@ def parse(page: str) -> Node:
             continue
         tag = tag.lower()
         if match[2]:
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if stack[depth].tag == tag:
-                    del stack[depth:]
+                    close(depth)
                     break
             continue
         if tag == "html":
             continue
-        if tag not in INLINE:
+        if tag not in INLINE and any(opened[t] for t in ("p", *ENDS.get(tag, ()))):
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth].tag == "p" or stack[depth].tag in ENDS.get(tag, ()):
-                    del stack[depth:]
+                    close(depth)
                     if tag not in ENDS:
                         break
                 elif depth < len(stack) and stack[depth].tag in KEPT_OPEN:
                     break
-        node = Node(tag, tag != "body" and (tag in LEFT_OUT or not AROUND.isdisjoint(name_words(match[4]))
-                                            or bool(HIDDEN.search(match[4]))))
-        if tag == "header" and not any(n.tag in ("article", "main") for n in stack):
+        node = Node(tag, tag != "body" and is_around(tag, match[4]))
+        if tag == "header" and not opened["article"] and not opened["main"]:
             node.around = True
         # An article inside another one is a comment or a teaser, and what holds it stays as it is.
-        if tag in ("article", "main") and not any(n.tag == "article" for n in stack):
+        if tag in ("article", "main") and not opened["article"]:
             for outer in stack:
                 outer.around = outer.tag in BESIDE
         stack[-1].parts.append(node)
         if tag not in EMPTY and not match[4].endswith("/"):
             stack.append(node)
+            opened[tag] += 1
     if at < len(page):
         stack[-1].parts.append(page[at:])
     return root
@@ -144,12 +173,12 @@ def blocks(node: Node, dropped: frozenset[int] = frozenset()) -> list[str]:
     return out
 
 
-def outline(node: Node) -> tuple:
-    """Shape of a tree of blocks as nested tuples, equal neighbours once."""
+def outline(node: Node, levels: int = ALIGNED_LEVELS) -> tuple:
+    """Shape of the upper ``levels`` of a tree of blocks as nested tuples, equal neighbours once."""
     shapes: list[tuple] = []
-    for child in node.children():
+    for child in node.children() if levels else ():
         if child.tag not in INLINE:
-            shape = outline(child)
+            shape = outline(child, levels - 1)
             if not shapes or shapes[-1] != shape:
                 shapes.append(shape)
     return (node.tag, node.around, tuple(shapes))
@@ -177,21 +206,22 @@ def match(a: tuple, b: tuple) -> tuple[int, tuple]:
     return best[m][n] + 1, tuple(reversed(pairs))
 
 
-def slots(node: Node, shape: tuple, reference: tuple, path: str = "") -> Iterator[tuple[str, Node]]:
+def slots(node: Node, shape: tuple, reference: tuple, path: str = "",
+          levels: int = ALIGNED_LEVELS - 1) -> Iterator[tuple[str, Node]]:
     """Places of the reference outline with the nodes of a page that align with them."""
     partner = dict(match(shape, reference)[1])
     at, last = -1, None
-    for child in node.children():
+    for child in node.children() if partner else ():
         if child.tag in INLINE:
             continue
-        own = outline(child)
+        own = outline(child, levels)
         if own != last:
             at, last = at + 1, own
         if at in partner:
             place = f"{path}/{partner[at]}"
             yield place, child
             if child.tag not in ("article", "main"):
-                yield from slots(child, own, reference[2][partner[at]], place)
+                yield from slots(child, own, reference[2][partner[at]], place, levels - 1)
 
 
 @functools.lru_cache(maxsize=64)
@@ -238,7 +268,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
                         .withColumnRenamed("host", "of"), "reference-pages")
 
     def holds_article(node: Node) -> bool:
-        return node.tag in ("article", "main") or any(map(holds_article, node.children()))
+        found = [node]
+        while found:
+            node = found.pop()
+            if node.tag in ("article", "main"):
+                return True
+            found += node.children()
+        return False
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):

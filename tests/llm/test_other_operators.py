@@ -1,6 +1,7 @@
 """Vectors, web pages, piece encoding and chat templates."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -151,3 +152,24 @@ def test_template_language():
     for bad in ("{{ a.__class__ }}", "{% for %}", "{% if a %}", "{{ f(1) }}", "{{ a | eval }}", "{% end %}"):
         with pytest.raises(chat.TemplateError):
             chat.compile_template(bad)
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<h2 id="social-life">Social life</h2><p>x</p>', "Social life\nx"),
+    ('<section id="related-work"><p>Work</p></section>', "Work"),
+    ('a <span class="search">lion</span>', "a lion"),
+    ("<svg/><p>after</p>", "after"),
+    ("<p title=it's>Hello</p><p>it's</p>", "Hello\nit's"),
+    ('<p>a</p><div class="social-share">b</div><div id="comments">c</div><ul class="comment-list"><li>d</ul>', "a"),
+])
+def test_articles_keep_all_their_text(page, text):
+    assert pages.main_text(f"<body><article>{page}</article></body>") == text
+
+
+@pytest.mark.parametrize("page, size", [
+    ("<div>" * 10_000 + "x", 1), ("<x>" * 10_000 + "x", 1), ("<x><p>" * 5_000 + "x" + "</p></y>" * 5_000, 1),
+    ('<a b="' * 170_000, 0), ("<" * 1_000_000, 1_000_000), ("<!--" * 200_000, 0), ('a="' * 300_000, 900_000)])
+def test_hostile_pages_take_little_time(page, size):
+    started = time.process_time()
+    assert len(pages.main_text(page, page[:2000], ["/0"])) == size
+    assert time.process_time() - started < 5
