@@ -1,11 +1,11 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-Every document gets a 64-bit key of its normalised text. A directory over the
-leading bits of the keys doubles until no bucket is overfull (a key with many
-copies cannot be split and stays whole); the entries are written to shared
-files dealt by bucket. Each key forms a chain led by its largest id, and the
-bytes of every other member are compared with the leader's. Members that only
-collide with it form the next chain of that key, until none are left.
+Every document gets a 64-bit key of its normalised text, written to shared files.
+A directory over the leading bits of the keys doubles until no bucket is overfull (a
+key with many copies cannot be split and stays whole), and names the bucket by which
+entries are grouped. Each key forms a chain led by its largest id, and the bytes of
+every other member are compared with the leader's. Members that only collide with
+it form the next chain of that key, until none are left.
 """
 
 from __future__ import annotations

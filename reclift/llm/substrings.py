@@ -1,10 +1,9 @@
-"""Removal of long passages that repeat across documents, by prefix doubling.
+"""Removal of long passages that repeat across documents, by sorted ranks of sampled suffixes.
 
 A byte is removed when it lies in a string of ``length`` bytes that also starts
-in a document with a smaller id. Suffixes are ranked as in a suffix array built
-by prefix doubling, with hashes as ranks: Spark sorts pairs of position and
-rank, suffixes whose rank is unique drop out, and the rest are ranked again on
-a longer prefix until ``length`` is reached.
+in a document with a smaller id. Spark sorts pairs of position and rank, where
+ranks are hashes of a suffix's beginning: first of a short one, then, for what is
+still undecided, of all ``length`` bytes as a pair of ranks of both halves.
 
 Sorting every position would move the text many times over. The first round
 therefore ranks only anchors: of each window of ``length`` bytes, the start of
