@@ -10,14 +10,11 @@ spread evenly:
    partitions of even size; a hot group spans several partitions.
 2. Within each sorted partition an Arrow pass numbers the rows of every group
    and counts them (``_lpre``, ``_lcnt``).
+   The numbered rows are written once, as a table in the shared work folder.
 3. Only groups touching a partition edge can continue in another partition.
-   A second Arrow pass emits their per-partition counts only - at most two
-   rows per partition, so a table of at most ``2 * partitions`` rows.
-   Prefix sums over it give each edge group its offset and true size, and it
-   is broadcast back.
-
-Both Arrow passes read identical inputs, so Spark reuses one range exchange
-and every row keeps the same partition in both.
+   Their per-partition counts are at most two rows per partition. Prefix sums
+   over these give each edge group its offset and true size, and are broadcast
+   back to the numbered rows.
 """
 
 from __future__ import annotations

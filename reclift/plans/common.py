@@ -8,6 +8,7 @@ definitions written for DuckDB, used to check the Spark plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reclift.operators.ratings import current_ratings
 from reclift.operators.split import label_temporal_split
@@ -25,12 +26,12 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_version(spark: SparkSession, path: str) -> tuple:
-    """Size, file count and time of a table, which change when it is rewritten."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    st = fs.getContentSummary(p)
-    return (st.getLength(), st.getFileCount(), fs.getFileStatus(p).getModificationTime())
+    """Number, size and hash of path, size and time of a table's files, which change when any is rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select("path", "length", "modificationTime"))       # the content is not read
+    found = files.agg(F.count(F.lit(1)), F.sum("length"),
+                      F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return tuple(found)
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,6 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     return labelled(spark, data_dir).where(F.col("split") == "train")
 
 

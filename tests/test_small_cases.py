@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +8,7 @@ from reclift.operators import metrics as M
 from reclift.operators import popularity as P
 from reclift.operators.ratings import current_ratings, quarantined_ratings
 from reclift.operators.split import label_random_split, label_temporal_split
+from reclift.plans.common import input_version
 from reclift.sources.tables import read_csv_typed
 
 RAW = "user_id long, movie_id long, rating double, ts long"
@@ -144,3 +147,14 @@ def test_csv_export_refuses_existing_folder(spark, tmp_path):
     write_csv_rows(df, path, overwrite=True)
     back = read_csv_typed(spark, path, "user_id long, rank int, movie_id long, score double")
     assert [tuple(r) for r in back.collect()] == [(1, 1, 10, 0.5)]
+
+
+def test_rewritten_subfolder_is_noticed(spark, tmp_path):
+    table, part = tmp_path / "ratings.parquet", tmp_path / "ratings.parquet" / "year=2001"
+    part.mkdir(parents=True)
+    (part / "a").write_bytes(b"old")
+    before = input_version(spark, str(table))
+    assert input_version(spark, str(table)) == before
+    (part / "a").write_bytes(b"new")                                             # same size and number of files
+    os.utime(part / "a", (1e9, 1e9))
+    assert input_version(spark, str(table)) != before
