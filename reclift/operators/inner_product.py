@@ -68,12 +68,14 @@ class NormOrderedItems:
 
 def packed_items(items: DataFrame) -> NormOrderedItems | None:
     """The items (id, features), or None if they take more than ``MOST_BYTES``."""
-    items = items.where("id is not null and features is not null").select("id", F.col("features").cast("array<double>").alias("features"))
+    items = items.where("id is not null and features is not null").select(
+        "id", F.col("features").cast("array<double>").alias("features"))
     size = items.agg(F.sum(F.size("features") + 1)).first()[0] or 0
     if not 0 < size * 8 <= MOST_BYTES:
         return None
     table = items.toArrow()
-    return NormOrderedItems(table["id"].to_numpy(), table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1))
+    vectors = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    return NormOrderedItems(table["id"].to_numpy(), vectors)
 
 
 def search_packed(queries: DataFrame, items: NormOrderedItems, k: int) -> DataFrame:

@@ -14,7 +14,7 @@ from reclift.plans.baseline import baseline_per_user
 from reclift.plans.common import TEMPORAL_SPLIT_CTE, labelled
 from reclift.session import fresh_dir, stored
 from reclift.sources.sinks import write_csv_rows
-from reclift.sources.tables import read_csv_typed, read_factors, read_table
+from reclift.sources.tables import read_csv_typed, read_table
 
 RANKING_KS = [1, 5, 15, 25, 100]
 RECS_SCHEMA = "user_id long, rank int, movie_id long, score double"

@@ -97,7 +97,8 @@ def cluster_genres(clusters: DataFrame, ratings: DataFrame, movies: DataFrame) -
         "cluster", "genre", "n_ratings", (F.col("sum") / F.col("n_ratings")).alias("mean_rating"), share.alias("share"),
         (share / (F.col("n_genre") / total)).alias("lift"))
     return users.join(rated, "cluster", "left").select(
-        "cluster", "n_users", "spread", "genre", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "mean_rating", "share", "lift")
+        "cluster", "n_users", "spread", "genre", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "mean_rating",
+        "share", "lift")
 
 
 def user_cluster_trends(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 17, out_dir: str | None = None) -> DataFrame:
