@@ -222,6 +222,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score ``threshold`` or more, all columns kept."""
-    from reclift.llm.tables import without
-    return without(docs, score_toxicity(docs, model).where(F.col("score") >= threshold).select("doc_id"))
+    """``docs`` without the rows that score ``threshold`` or more, all columns kept.
+
+    Every row is judged by its own text, in the pass that scores it.
+    """
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            scores = model.probabilities(model.counts(batch.column(place).to_pylist()))
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
