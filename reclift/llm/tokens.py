@@ -29,7 +29,7 @@ UNIT = re.compile(r"\n| *[^ \n]+| +")
 FINER_UNIT = re.compile(r"\n| *(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?])|[^ \n]+)| +")
 CROSSING = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?]")
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 300_000
 LONGEST_SIDE_BY_SIDE = 48
 #: Occurrences among these from which on it pays to remember a unit.
 OFTEN = 6

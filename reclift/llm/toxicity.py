@@ -229,7 +229,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
     place = docs.columns.index("text")
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 2 << 20):
             scores = model.probabilities(model.counts(batch.column(place).to_pylist()))
             yield batch.filter(pa.array(scores < threshold))
 
