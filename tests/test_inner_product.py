@@ -44,3 +44,32 @@ def test_both_ways_agree(spark, monkeypatch):
         too_large = sorted(map(tuple, top_k_by_score(queries, items, 25, exclude=pairs).collect()))
         monkeypatch.undo()
         assert packed == blocks == too_large and len(packed) == 40 * 25
+
+
+@pytest.mark.parametrize("far", [0, 1000])
+def test_nearest_items_with_few_kept_for_sorting(far, monkeypatch):
+    rng = np.random.default_rng(5)
+    # made-up whole numbers, so that many distances are equal; one item lies far from all others
+    items = rng.integers(-6, 7, (6000, 4)).astype(float) + far
+    items[17] *= 50
+    ids, queries = rng.permutation(9000)[:6000], items[:40]
+    excluded = [ids[i:i + 1] for i in range(40)]
+    found, scored = inner_product.NormOrderedItems(ids, items, near=True), []
+    whole = found._scores
+    monkeypatch.setattr(found, "_scores", lambda q, row, place: scored.append(len(row)) or whole(q, row, place))
+    place, scores, _ = found.top(queries, 30, excluded)
+    for i, query in enumerate(queries):
+        apart = np.where(ids == ids[i], np.inf, np.sqrt(((items - query) ** 2).sum(axis=1)))
+        order = np.lexsort((ids, apart))[:30]
+        assert found.ids[place[i]].tolist() == ids[order].tolist()
+        np.testing.assert_allclose(-scores[i], apart[order])
+    assert sum(scored) < 0.2 * 40 * 6000
+
+
+def test_nearest_items_both_ways(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, v) for i, v in enumerate(rng.integers(-4, 5, (400, 3)).astype(float).tolist())]
+    items = spark.createDataFrame(rows, "id long, features array<float>")
+    packed, dealt = (sorted(map(tuple, top_k_by_score(items, items, 12, "euclidean", exclude_self=True, item_block=n).collect()))
+                     for n in (None, 150))
+    assert packed == dealt and len(packed) == 400 * 12 and all(q != i for q, _, i, _ in packed)
