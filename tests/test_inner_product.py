@@ -73,3 +73,13 @@ def test_nearest_items_both_ways(spark):
     packed, dealt = (sorted(map(tuple, top_k_by_score(items, items, 12, "euclidean", exclude_self=True, item_block=n).collect()))
                      for n in (None, 150))
     assert packed == dealt and len(packed) == 400 * 12 and all(q != i for q, _, i, _ in packed)
+
+
+def test_layout_is_the_same_whether_coordinates_travel_or_not(spark, monkeypatch):
+    from reclift.operators import layout as L
+    weights = spark.createDataFrame([(i, (i * 7 + 3) % 40 + 40, 0.5) for i in range(40)], "id_a long, id_b long, weight double")
+    start = spark.createDataFrame([(i, float(i % 9), float(i % 7)) for i in range(80)], "id long, x double, y double")
+    travelling = L.layout(weights, start, epochs=2).orderBy("id").toPandas()
+    monkeypatch.setattr(L, "SHARED_ITEMS", 10)
+    np.testing.assert_allclose(travelling, L.layout(weights, start, epochs=2).orderBy("id").toPandas(), atol=1e-6)
+    assert len(travelling) == 80
