@@ -3,15 +3,17 @@
 A byte is removed when it lies in a string of ``length`` bytes that also starts
 in a document with a smaller id. Spark sorts pairs of position and rank, where
 ranks are hashes of a suffix's beginning: first of a short one, then, for what is
-still undecided, of all ``length`` bytes as a pair of ranks of both halves.
+still undecided, of longer ones, until all ``length`` bytes are compared.
 
 Sorting every position would move the text many times over. The first round
 therefore ranks only anchors: of each window of ``length`` bytes, the start of
 the run of ``SEED`` bytes whose hash is smallest. Equal windows have the same
 anchor, so no repeat is missed. The windows of one anchor lie side by side and
-form a phrase; phrases that are equal as a whole are settled at once, and only
-the windows of anchors with several different phrases are ranked one by one,
-by the pair of ranks of their two halves.
+form a phrase; phrases that are equal as a whole are settled at once. Phrases
+that share their anchor with different ones are cut, at fixed distances from the
+anchor, into pieces of up to ``PIECE`` windows, whose common bytes are much longer
+than the anchor. Most of them occur nowhere else. Only windows of pieces that still
+have different partners are ranked one by one, by the ranks of their two halves.
 
 What an earlier document of the same slice of text already has is settled before
 the sort, so a passage that very many documents share sends few rows to its rank.
@@ -31,6 +33,7 @@ from reclift.llm.hashing import SpanHasher, mix
 from reclift.llm.tables import slices, stored
 
 SEED = 20
+PIECE = 8
 CHUNK = 1 << 21
 
 
@@ -41,7 +44,10 @@ def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def phrases(data: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of windows with one anchor: (anchor hash, phrase hash, text number, first window, windows)."""
+    """Runs of windows with one anchor: (anchor hash, phrase hash, text number, first window, windows, lead).
+
+    ``lead`` is how far the anchor lies behind the start of the first window.
+    """
     spread = length - SEED + 1
     ends = starts[1:]
     for low in range(0, len(data), CHUNK):
@@ -69,13 +75,33 @@ def phrases(data: np.ndarray, starts: np.ndarray, length: int) -> Iterator[tuple
         good = inside[first]
         first, last = first[good], last[good]
         yield (seeds[anchor[first]], hasher.spans(first, last + length - 1), text[first],
-               first + low - starts[text[first]], last - first)
+               first + low - starts[text[first]], last - first, anchor[first] - first)
 
 
-def _ranked(a: np.ndarray, b: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-    """Rows to sort by rank (a, b), in text order; ``known`` ones have an earlier document in this slice.
+def pieces(data: np.ndarray, at: np.ndarray, n: np.ndarray, lead: np.ndarray,
+           length: int) -> tuple[np.ndarray, ...]:
+    """Cut runs of windows, which start ``at`` bytes of ``data``, at fixed distances from their anchors.
 
-    Known rows are joined where they touch, and get keys that spread them over the tasks.
+    Returns (hash of the bytes that all windows of such a piece share, hash of the
+    piece, number of its run, first window within the run, windows, lead).
+    """
+    top = lead // PIECE
+    count = top - (lead - n + 1) // PIECE + 1
+    run = np.repeat(np.arange(len(at)), count)
+    near = (top[run] - np.arange(len(run)) + np.repeat(np.cumsum(count) - count, count)) * PIECE
+    high = np.minimum(lead[run], near + PIECE - 1)
+    size = high - np.maximum(lead[run] - n[run] + 1, near) + 1
+    anchor, first = at[run] + lead[run], lead[run] - high
+    hasher = SpanHasher(data)
+    return (hasher.spans(anchor - near, anchor - near - PIECE + 1 + length),
+            hasher.spans(at[run] + first, at[run] + first + size - 1 + length), run, first, size, high)
+
+
+def _ranked(a: np.ndarray, b: np.ndarray, doc: np.ndarray, start: np.ndarray, n: np.ndarray,
+            lead: np.ndarray) -> pa.RecordBatch:
+    """Rows to sort by rank (a, b), in text order; those with an earlier document in this slice get lead -1.
+
+    Such known rows are joined where they touch, and get keys that spread them over the tasks.
     """
     order = np.lexsort((doc, b, a))
     fresh = np.ones(len(a), bool)
@@ -93,34 +119,35 @@ def _ranked(a: np.ndarray, b: np.ndarray, doc: np.ndarray, start: np.ndarray, n:
         rest = ~known
         a, b = np.concatenate([a[rest], spread]), np.concatenate([b[rest], spread])
         doc, start = np.concatenate([doc[rest], doc[at]]), np.concatenate([start[rest], start[at]])
-        n = np.concatenate([n[rest], total])
+        n, lead = np.concatenate([n[rest], total]), np.concatenate([lead[rest], np.full(len(at), -1)])
     return pa.RecordBatch.from_arrays(
         [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(doc), pa.array(start.astype(np.int32)),
-         pa.array(n.astype(np.int32)), pa.array(np.arange(len(a)) >= len(a) - len(at))],
-        names=["a", "b", "doc_id", "start", "n", "known"])
+         pa.array(n.astype(np.int32)), pa.array(lead.astype(np.int32))],
+        names=["a", "b", "doc_id", "start", "n", "lead"])
 
 
 def _first_holders(batches: Iterable[pa.RecordBatch], settle: bool) -> Iterator[pa.RecordBatch]:
-    """Go through rows (a, b, doc, start, n, known) sorted by a, b, doc and keep what repeats.
+    """Go through rows (a, b, doc, start, n, lead) sorted by a, b, doc and keep what repeats.
 
-    A row that is known or whose (a, b) has an earlier document comes out as ``covered``. With
-    ``settle``, rows of the first document come out uncovered if a has other b's.
+    A row that is known or whose (a, b) has an earlier document comes out with lead -1: it is
+    covered. With ``settle``, rows of the first document come out with their lead if a has other b's.
     Of what lies before a batch only the last a and its undecided rows are kept.
     """
     a0 = b0 = doc0 = None
     several, waiting = False, []
 
-    def rows(columns, covered):
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in columns] + [pa.array(np.full(len(columns[0]), covered))],
-            names=["doc_id", "start", "n", "covered"])
+    def rows(which, covered):
+        columns = [doc[which], start[which], n[which], lead[which]]
+        if covered:
+            columns[3] = np.full(len(columns[0]), -1, np.int32)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "start", "n", "lead"])
 
     for batch in batches:
-        known = batch.column(5).to_numpy(zero_copy_only=False)
-        a, b, doc, start, n = (batch.column(i).to_numpy() for i in range(5))
+        a, b, doc, start, n, lead = (batch.column(i).to_numpy() for i in range(6))
+        known = lead < 0
         if known.any():
-            yield rows([doc[known], start[known], n[known]], True)
-            a, b, doc, start, n = (c[~known] for c in (a, b, doc, start, n))
+            yield rows(known, True)
+            a, b, doc, start, n, lead = (c[~known] for c in (a, b, doc, start, n, lead))
         if not len(a):
             continue
         new_a = np.concatenate([[a0 is None or a[0] != a0], a[1:] != a[:-1]])
@@ -131,7 +158,7 @@ def _first_holders(batches: Iterable[pa.RecordBatch], settle: bool) -> Iterator[
             holder[run == 0] = doc0
         covered = doc != holder
         if covered.any():
-            yield rows([doc[covered], start[covered], n[covered]], True)
+            yield rows(covered, True)
         if settle:
             group = np.cumsum(new_a)
             b_count = np.bincount(group, new_b)
@@ -145,11 +172,11 @@ def _first_holders(batches: Iterable[pa.RecordBatch], settle: bool) -> Iterator[
                 waiting = []
             edge = many & ~covered
             if edge.any():
-                yield rows([doc[edge], start[edge], n[edge]], False)
+                yield rows(edge, False)
             last = (group == group[-1]) & ~covered
             several = bool(many[-1])
             if not several and last.any():
-                waiting.append(rows([doc[last], start[last], n[last]], False))
+                waiting.append(rows(last, False))
         a0, b0, doc0 = a[-1], b[-1], holder[-1]
 
 
@@ -161,45 +188,58 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.where("doc_id is not null").select("doc_id", "text")
+    row = f"a long, b long, doc_id {kind}, start int, n int, lead int"
+    found = f"doc_id {kind}, start int, n int, lead int"
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", CHUNK):
             ids = batch.column(0).to_numpy()
             data, starts = joined(batch.column(1))
-            for a, b, text, start, n in phrases(data, starts, length):
+            for a, b, text, start, n, lead in phrases(data, starts, length):
                 if len(a):
-                    yield _ranked(a, b, ids[text], start, n)
+                    yield _ranked(a, b, ids[text], start, n, lead)
 
-    row = f"a long, b long, doc_id {kind}, start int, n int, known boolean"
-    found = f"doc_id {kind}, start int, n int, covered boolean"
-    settled = stored(
-        texts.mapInArrow(anchors, row).repartition("a").sortWithinPartitions("a", "b", "doc_id")
-        .mapInArrow(lambda batches: _first_holders(batches, True), found), "repeated-phrases")
-    edges = (settled.where("not covered").groupBy("doc_id")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("runs"))
-             .withColumnRenamed("doc_id", "edge_id"))
-
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        half = length // 2
+    def undecided(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        """(ids, bytes, where texts start, text of each run, its first window, windows, lead) by slice."""
         for batch in slices(batches, "text", CHUNK):
-            ids = batch.column(0).to_numpy()
             data, starts = joined(batch.column(1))
             runs = batch.column(2)
             owner = np.repeat(np.arange(len(batch)), runs.value_lengths().to_numpy())
-            first, n = (c.to_numpy().astype(np.int64) for c in runs.flatten().flatten())
+            first, n, lead = (c.to_numpy().astype(np.int64) for c in runs.flatten().flatten())
             keep = first + n - 1 + length <= np.diff(starts)[owner]
-            owner, first, n = owner[keep], first[keep], n[keep]
+            if keep.any():
+                yield batch.column(0).to_numpy(), data, starts, owner[keep], first[keep], n[keep], lead[keep]
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, data, starts, owner, first, n, lead in undecided(batches):
+            a, b, run, skip, size, lead = pieces(data, starts[owner] + first, n, lead, length)
+            yield _ranked(a, b, ids[owner[run]], first[run] + skip, size, lead)
+
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        half = length // 2
+        for ids, data, starts, owner, first, n, _ in undecided(batches):
             text = np.repeat(owner, n)
             start = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(first, n)
             hasher, at = SpanHasher(data), starts[text] + start
-            if len(at):
-                yield _ranked(hasher.spans(at, at + half), hasher.spans(at + half, at + length), ids[text], start,
-                              np.ones(len(at), np.int64))
-
-    single = (texts.join(edges, F.col("doc_id") == F.col("edge_id")).select("doc_id", "text", "runs")
-              .mapInArrow(windows, row).repartition("a", "b").sortWithinPartitions("a", "b", "doc_id")
-              .mapInArrow(lambda batches: _first_holders(batches, False), found))
-    return settled.where("covered").unionByName(single).select("doc_id", "start", "n")
+            yield _ranked(hasher.spans(at, at + half), hasher.spans(at + half, at + length), ids[text], start,
+                          np.ones(len(at), np.int64), np.zeros(len(at), np.int64))
+
+    def with_runs(settled: DataFrame) -> DataFrame:
+        """Texts with their undecided runs."""
+        runs = (settled.where("lead >= 0").groupBy(F.col("doc_id").alias("run_id"))
+                .agg(F.sort_array(F.collect_list(F.struct("start", "n", "lead"))).alias("runs")))
+        return texts.join(runs, F.col("doc_id") == F.col("run_id")).select("doc_id", "text", "runs")
+
+    def settled(ranked: DataFrame, name: str) -> DataFrame:
+        return stored(ranked.repartition("a").sortWithinPartitions("a", "b", "doc_id")
+                      .mapInArrow(lambda batches: _first_holders(batches, True), found), name)
+
+    whole = settled(texts.mapInArrow(anchors, row), "repeated-phrases")
+    cut = settled(with_runs(whole).mapInArrow(parts, row), "repeated-pieces")
+    single = stored(with_runs(cut).mapInArrow(windows, row)
+                    .repartition("a", "b").sortWithinPartitions("a", "b", "doc_id")
+                    .mapInArrow(lambda batches: _first_holders(batches, False), found), "repeated-windows")
+    return whole.unionByName(cut).where("lead < 0").unionByName(single).select("doc_id", "start", "n")
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:

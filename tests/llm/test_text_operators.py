@@ -102,6 +102,22 @@ def test_tree_finds_every_component_across_blocks():
             assert len(set(root)) == 20
 
 
+def test_pieces_tell_shared_anchors_from_shared_windows():
+    rng = np.random.default_rng(5)
+    letters = rng.integers(97, 123, (8, 200), dtype=np.uint8)
+    letters[:, 100:120] = letters[0, 100:120]
+    letters[1, 90:150] = letters[0, 90:150]
+    seen = []
+    for data in letters:
+        at, n, lead = np.array([70]), np.array([31]), np.array([30])
+        shared, whole, run, first, size, left = substrings.pieces(data, at, n, lead, 50)
+        assert size.sum() == 31 and (first == np.cumsum(size) - size).all() and (left == 30 - first).all()
+        seen.append(dict(zip(first.tolist(), zip(shared.tolist(), whole.tolist()))))
+    # Only the first two rows share windows: those that start at 90 to 100.
+    assert {f for f in seen[0] if seen[0][f][0] == seen[1][f][0]} == {f for f in seen[0] if f >= 15}
+    assert all(seen[0][f][0] != other[f][0] for other in seen[2:] for f in other)
+
+
 def test_repeats_match_brute_force(docs, rows):
     found = {r.doc_id: r for r in substrings.remove_repeats(docs, 50).collect()}
     seen = set()

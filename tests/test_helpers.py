@@ -1,3 +1,6 @@
+import time
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from reclift.functions.columns import hit_flags
@@ -5,6 +8,7 @@ from reclift.operators.als import fit_als, predict_ratings, recommended_items, s
 from reclift.operators.metrics import collect_ranked
 from reclift.operators.profile import null_rows
 from reclift.operators.vectors import pack_columns, vector_columns
+from reclift.session import stored
 from reclift.sources.tables import read_csv_inferred, register_views
 
 
@@ -56,3 +60,19 @@ def test_csv_types_are_inferred(spark, tmp_path):
 
 def test_solver_blocks_fill_whole_waves():
     assert [solver_blocks(n) for n in (1, 4, 8, 10, 16, 5000)] == [10, 12, 16, 10, 16, 400]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+
+    def shuffled():
+        return {p for p in Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*.data")}
+
+    old = shuffled()
+    table = stored(spark.range(20_000).repartition(4, "id"), "numbers")
+    deadline = time.time() + 20
+    while shuffled() - old and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - old
+    assert table.count() == 20_000 and spark.conf.get(name) == before
