@@ -42,33 +42,65 @@ FREQUENT = 2e-6
 #: Least gain in bits, over all training text, for a context to become a state.
 GAIN = 10.0
 END = 10
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: Bytes or runs that are hashed or looked up at once.
+STEP = 1 << 20
 
 
-def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes, text of each byte, word hashes, text of each word), in normal form."""
-    raw = [b"".join([w + b" " for w in (t or "").encode("utf-8", "surrogatepass").split()]) + b"\n"
-           for t in texts.to_pylist()]
-    data = lower_bytes(np.frombuffer(b"".join(raw), np.uint8))
-    text = np.repeat(np.arange(len(raw)), [len(r) for r in raw])
-    space = np.concatenate([[True], _SPACE[data]])
+def read_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(bytes, text of each byte), in normal form."""
+    raw = [b" ".join([*(t or "").encode("utf-8", "surrogatepass").split(), b"\n"]) for t in texts.to_pylist()]
+    text = np.repeat(np.arange(len(raw), dtype=np.int32), [len(r) for r in raw])
+    return lower_bytes(np.frombuffer(b"".join(raw), np.uint8)), text
+
+
+def read_words(data: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(word hashes, text of each word) of bytes in normal form."""
+    space = np.concatenate([[True], (data == 32) | (data == END)])
     starts = np.flatnonzero(space[:-1] & ~space[1:])
     ends = np.flatnonzero(~space[:-1] & space[1:])
-    return data, text, SpanHasher(data).spans(starts, ends).view(np.int64), text[starts]
+    words = np.empty(len(starts), np.int64)
+    cuts = np.searchsorted(starts, np.arange(0, len(data) + STEP, STEP))
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        if low < high:
+            base = starts[low]
+            hasher = SpanHasher(data[base:ends[high - 1]])
+            words[low:high] = hasher.spans(starts[low:high] - base, ends[low:high] - base).view(np.int64)
+    return words, text[starts]
 
 
 def runs(data: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Each byte with its DEPTH predecessors as one number; before a text lie end marks."""
     out = data.astype(np.uint64)
-    for back in range(1, DEPTH + 1):
-        before = np.full(len(data), END, np.uint64)
-        same = text[back:] == text[:-back]
-        before[back:][same] = data[:-back][same]
-        out |= before << np.uint64(8 * back)
+    for low in range(0, len(data), STEP):
+        part = out[low:low + STEP]
+        for back in range(1, DEPTH + 1):
+            skip = max(back - low, 0)
+            part[skip:] |= data[low + skip - back:low + len(part) - back].astype(np.uint64) << np.uint64(8 * back)
+    starts = np.flatnonzero(np.diff(text, prepend=-1))
+    sizes = np.diff(starts, append=len(text))
+    for place in range(DEPTH):
+        at = starts[sizes > place] + place
+        marks = sum(END << 8 * back for back in range(place + 1, DEPTH + 1))
+        out[at] = out[at] & np.uint64((1 << 8 * (place + 1)) - 1) | np.uint64(marks)
     return out
 
 
+def distinct_runs(keys: np.ndarray) -> np.ndarray:
+    """Sorted distinct ``keys``, found step by step, so that no sorted copy of all of them is held."""
+    def once(part: np.ndarray) -> np.ndarray:
+        part = np.sort(part)
+        return part[np.concatenate([np.ones(min(len(part), 1), bool), part[1:] != part[:-1]])]
+
+    return once(np.concatenate([once(keys[low:low + STEP]) for low in range(0, max(len(keys), 1), STEP)]))
+
+
+def runs_of_texts(texts: pa.Array) -> np.ndarray:
+    """Sorted distinct runs of all ``texts``, which are read in slices."""
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    return distinct_runs(np.concatenate([np.empty(0, np.uint64), *(
+        distinct_runs(runs(*read_bytes(part.column(0)))) for part in slices([batch], "text", 2 * STEP))]))
+
+
 @dataclass
 class SuffixTree:
     """States by length of context: sorted (context, next byte) runs with log10 probabilities.
@@ -152,8 +184,12 @@ def grow_from_runs(keys: np.ndarray, counts: np.ndarray, depths: range, head: Su
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of all ``parts`` (keys, counts) with the sums of their counts."""
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts]), minlength=len(keys)).astype(np.int64)
+    keys = np.concatenate([k for k, _ in parts])
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1]]))
+    counts = np.concatenate([n for _, n in parts])[order]
+    return keys[first], np.add.reduceat(counts, first).astype(np.int64) if len(keys) else counts
 
 
 def dealt(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,8 +224,7 @@ def _training_runs(docs: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in slices(batches, "text", 4 << 20):
-            data, text, _, _ = read_words(batch.column(0))
-            held.append(np.unique(runs(data, text), return_counts=True))
+            held.append(np.unique(runs(*read_bytes(batch.column(0))), return_counts=True))
             if sum(len(k) for k, _ in held) > 4_000_000:
                 held = [merged(held)]
                 if len(held[0][0]) > 2_000_000:
@@ -205,8 +240,7 @@ def _wanted_runs(parts: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                data, text, _, _ = read_words(batch.column(1)[i].values)
-                yield _packed(batch.column(0)[i].as_py(), np.unique(runs(data, text)), None)
+                yield _packed(batch.column(0)[i].as_py(), runs_of_texts(batch.column(1)[i].values), None)
 
     return parts.select("part", "texts").mapInArrow(run, PACKED)
 
@@ -260,10 +294,10 @@ def _counted(docs: DataFrame) -> DataFrame:
                 held[depth] = []
 
         for batch in slices(batches, "text", 4 << 20):
-            data, text, words, _ = read_words(batch.column(0))
-            held[-1].append(np.unique(words, return_counts=True))
-            short = runs(data, text) & np.uint64((1 << 8 * HEAD) - 1)
-            held[HEAD - 1].append(np.unique(short.view(np.int64), return_counts=True))
+            data, text = read_bytes(batch.column(0))
+            held[-1].append(np.unique(read_words(data, text)[0], return_counts=True))
+            short, often = np.unique(runs(data, text).astype(np.uint32) & np.uint32((1 << 8 * HEAD) - 1), return_counts=True)
+            held[HEAD - 1].append((short.astype(np.int64), often))
             if sum(len(k) for parts in held.values() for k, _ in parts) > 6_000_000:
                 yield from out()
         yield from out()
@@ -304,7 +338,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(_counted(training), "language-counts")
     short, often = _collected(counts.where(F.col("depth") == HEAD - 1), "key", "n")
     head = grow_from_runs(short.astype(np.uint64), often, range(HEAD))
-    parts = stored(_parts(docs), "language-parts")
+    # Spark reads many rows of a file at once, and each of these is a whole part.
+    parts = stored(_parts(docs), "language-parts", maxRecordsPerFile=8)
     answers = _run_scores(_training_runs(training), _wanted_runs(parts), head)
     words = counts.where("depth = -1")
     texts = training.count()
@@ -320,12 +355,22 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         common, weight = model.value
 
         def scored(ids: pa.Array, texts: pa.Array, answers: list[np.ndarray]) -> pa.RecordBatch:
-            data, text, words, owner = read_words(texts)
+            data, text = read_bytes(texts)
             size = len(texts)
-            found, place = np.unique(runs(data, text), return_inverse=True)
-            scores = np.empty(len(found))
+            asked = runs(data, text)
+            found = distinct_runs(asked)
+            scores = np.empty(len(found), np.float32)
             scores[dealt(found)[0]] = np.concatenate(answers)
-            score = np.bincount(text, scores[place], minlength=size)
+            score = np.zeros(size)
+            for low in range(0, len(asked), STEP):
+                # Sorted runs are looked up much faster.
+                order = np.argsort(asked[low:low + STEP])
+                own = np.empty(len(order))
+                own[order] = scores[np.searchsorted(found, asked[low:low + STEP][order])]
+                first, last = text[low], text[low + len(order) - 1] + 1
+                score[first:last] += np.bincount(text[low:low + STEP] - first, own)
+            del asked, found, scores
+            words, owner = read_words(data, text)
             known, place = _lookup(common, words)
             base = np.bincount(owner[known], weight[place[known]] if known.any() else None, minlength=size)
             rare = words[~known]
@@ -347,7 +392,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                     ids, texts = (pa.concat_arrays([batch.column(c)[i].values, batch.column(c)[i].values[:0]]) for c in (2, 3))
                     answers = []
                 else:
-                    answers.append(batch.column(4)[i].values.to_numpy())
+                    answers.append(batch.column(4)[i].values.to_numpy().copy())
         if answers:
             yield scored(ids, texts, answers)
 

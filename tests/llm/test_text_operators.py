@@ -5,8 +5,10 @@ import hashlib
 import itertools
 import math
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -186,6 +188,19 @@ def test_rare_contexts_stay_known_in_a_large_corpus(spark):
     assert found[1] > -8 > -15 > found[2]
 
 
+def test_runs_of_texts_take_little_memory():
+    rng = np.random.default_rng(6)
+    vocabulary = np.array([f"word{i}" for i in range(500)])
+    texts = pa.array([" ".join(rng.choice(vocabulary, 2000)) for _ in range(500)] + [None, "", "A b"])
+    tracemalloc.start()
+    found = suffix_tree.runs_of_texts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    data, text = suffix_tree.read_bytes(texts)
+    assert (found == np.unique(suffix_tree.runs(data, text))).all()
+    assert peak < 16 * len(data)
+
+
 def test_next_bytes_of_a_state_sum_to_one():
     data = np.frombuffer(b"the cat the dog the end \n" * 400, np.uint8)
     found, n = np.unique(suffix_tree.runs(data, np.arange(len(data)) // 25), return_counts=True)
