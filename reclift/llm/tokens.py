@@ -282,7 +282,7 @@ def encode_documents(docs: DataFrame, model_path: str, *, dropout: float = 0.1,
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model, dropout, seed)
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 1 << 20):
             keys = batch.column(2).to_pylist()
             rows = codec.encode_all(batch.column(1).to_pylist(), keys)
             sizes = np.array([len(r) for r in rows], np.int32)
